@@ -1,0 +1,56 @@
+"""Replay-safe table snapshots for streaming merges.
+
+A merged table is kept in two slots, ``slot=0`` and ``slot=1``. Micro-batch ``n``
+reads the snapshot committed by batch ``n - 1`` (slot ``(n - 1) % 2``), merges its
+rows and overwrites slot ``n % 2``, then records ``n`` in ``_commits``. Batch ``n``
+never touches the slot it reads, so a batch that fails part way, or is replayed
+after a restart, recomputes exactly the same snapshot; readers always use the
+slot of the newest committed batch.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+_COMMIT_SCHEMA = StructType([StructField("batch_id", LongType())])
+
+
+def _hadoop_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def last_commit(spark: SparkSession, table: str, before: int | None = None) -> int | None:
+    """The newest committed batch id (below ``before`` if given), or None."""
+    commits = f"{table}/_commits"
+    if not _hadoop_exists(spark, commits):
+        return None
+    df = spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(commits)
+    if before is not None:
+        df = df.where(F.col("batch_id") < before)
+    row = df.agg(F.max("batch_id")).first()
+    return None if row is None or row[0] is None else int(row[0])
+
+
+def _slot(table: str, batch_id: int) -> str:
+    return f"{table}/slot={batch_id % 2}"
+
+
+def read_snapshot(spark: SparkSession, table: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The committed snapshot (as of the newest batch below ``before``), or an empty frame."""
+    batch = last_commit(spark, table, before)
+    if batch is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(_slot(table, batch))
+
+
+def write_snapshot(spark: SparkSession, table: str, batch_id: int, merged: DataFrame) -> None:
+    """Write batch ``batch_id``'s snapshot into its slot, then commit the batch id."""
+    merged.write.mode("overwrite").parquet(_slot(table, batch_id))
+    spark.createDataFrame([(batch_id,)], _COMMIT_SCHEMA).write.mode("overwrite").parquet(
+        f"{table}/_commits/b{batch_id:012d}"
+    )
