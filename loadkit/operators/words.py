@@ -80,13 +80,15 @@ def approx_distinct_words(tokens: DataFrame, rsd: float = 0.01, word_col: str =
 _SUMMARY_SCHEMA = StructType([StructField("word", StringType()), StructField("count", LongType())])
 
 
-def _frequent_words_summary(counters: int):
+def _frequent_words_summary(counters: int, reserve: int):
     """Misra-Gries summary of one partition's words, fed by Arrow batches.
 
     Each batch is counted with pandas; when more than ``4 * counters`` words are
     held, every count is lowered by the ``(counters + 1)``-th largest and words at
-    zero are dropped. A word's count is then low by at most (tokens in the
-    partition) / (counters + 1), and memory stays bounded however many words pass.
+    zero are dropped, except the ``reserve`` largest of them, kept at zero so a
+    report can always list enough words. A word's count is then low by at most
+    (tokens in the partition) / (counters + 1), and memory stays bounded however
+    many words pass.
     """
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -96,8 +98,10 @@ def _frequent_words_summary(counters: int):
             held = held.add(counts, fill_value=0).astype("int64")
             if len(held) > 4 * counters:
                 cut = held.nlargest(counters + 1).iloc[-1]
-                held = held - cut
-                held = held[held > 0]
+                lowered = held - cut
+                kept = lowered[lowered > 0]
+                spare = held[lowered <= 0].nlargest(reserve)
+                held = pd.concat([kept, spare * 0])
         if len(held):
             yield pd.DataFrame({"word": held.index.astype(object), "count": held.values})
 
@@ -114,7 +118,7 @@ def approx_top_words(
     N / (counters + 1) for N tokens.
     """
     summaries = tokens.select(F.col(word_col).alias("word")).mapInPandas(
-        _frequent_words_summary(counters), _SUMMARY_SCHEMA
+        _frequent_words_summary(counters, k), _SUMMARY_SCHEMA
     )
     merged = summaries.groupBy("word").agg(F.sum("count").alias("est_n"))
     return merged.orderBy(F.col("est_n").desc(), F.col("word").asc()).limit(k)
