@@ -25,6 +25,7 @@ from loadkit.functions.records import (
     parse_utc_instant,
     record_text,
 )
+from loadkit.operators.partitioning import evaluate_once
 
 HIRES = "hired_employees"
 DIMENSIONS = ("jobs", "departments")
@@ -66,18 +67,21 @@ def _validate_hires(rows: DataFrame) -> DataFrame:
     )
     f = F.col("_f")
     dt_text, dept_text, job_text = _field(f, 2), _field(f, 3), _field(f, 4)
-    typed = parsed.select(
-        *[F.col(c) for c in rows.columns],
-        parse_long(_field(f, 0)).alias("id"),
-        _empty_to_null(_field(f, 1)).alias("name"),
-        parse_utc_instant(dt_text).alias("datetime"),
-        parse_int(dept_text).alias("department_id"),
-        parse_int(job_text).alias("job_id"),
-        has_unclosed_quote(F.col("_raw")).alias("_unclosed"),
-        F.size(F.col("_raw")).alias("_n"),
-        dt_text.alias("_dt"),
-        dept_text.alias("_dept"),
-        job_text.alias("_job"),
+    typed = evaluate_once(
+        parsed,
+        [
+            *[F.col(c) for c in rows.columns],
+            parse_long(_field(f, 0)).alias("id"),
+            _empty_to_null(_field(f, 1)).alias("name"),
+            parse_utc_instant(dt_text).alias("datetime"),
+            parse_int(dept_text).alias("department_id"),
+            parse_int(job_text).alias("job_id"),
+            has_unclosed_quote(F.col("_raw")).alias("_unclosed"),
+            F.size(F.col("_raw")).alias("_n"),
+            dt_text.alias("_dt"),
+            dept_text.alias("_dept"),
+            job_text.alias("_job"),
+        ],
     )
     reason = (
         F.when(F.col("_unclosed"), F.lit(UNCLOSED_QUOTE))
@@ -183,15 +187,18 @@ def parse_dimension_records(lines: DataFrame) -> DataFrame:
     records = landed_records(lines, list(DIMENSIONS))
     raw = csv_fields(F.col("record"))
     parsed = records.withColumn("_raw", raw).withColumn("_f", F.transform(F.col("_raw"), field_value))
-    typed = parsed.select(
-        "target",
-        "file_name",
-        "line_no",
-        "landed_at",
-        parse_int(_field(F.col("_f"), 0)).alias("id"),
-        _empty_to_null(_field(F.col("_f"), 1)).alias("name"),
-        has_unclosed_quote(F.col("_raw")).alias("_unclosed"),
-        F.size(F.col("_raw")).alias("_n"),
+    typed = evaluate_once(
+        parsed,
+        [
+            "target",
+            "file_name",
+            "line_no",
+            "landed_at",
+            parse_int(_field(F.col("_f"), 0)).alias("id"),
+            _empty_to_null(_field(F.col("_f"), 1)).alias("name"),
+            has_unclosed_quote(F.col("_raw")).alias("_unclosed"),
+            F.size(F.col("_raw")).alias("_n"),
+        ],
     )
     return typed.where(~F.col("_unclosed") & (F.col("_n") == 2) & F.col("id").isNotNull()).drop(
         "_unclosed", "_n"

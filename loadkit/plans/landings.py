@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from loadkit.operators import landing as L
+from loadkit.operators.partitioning import spread
 from loadkit.plans.hires import instant_literal
 from loadkit.sources.parquet import read_table
 
@@ -15,7 +16,8 @@ PREVIOUS_LOAD_TIME = _dt.datetime(2022, 1, 1, tzinfo=_dt.timezone.utc)
 
 
 def landed_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "landed_lines")
+    """The landed lines, spread over all cores: validation parses every record."""
+    return spread(read_table(spark, tables, "landed_lines"))
 
 
 def quarantine_landed_hire_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -52,7 +54,8 @@ def load_hires_landed_since(
 
 def duplicate_landed_files(spark: SparkSession, tables: str) -> DataFrame:
     """Landed files repeating an earlier file's content, with the first such file."""
-    return L.repeated_files(landed_lines(spark, tables).select("file_name", "landed_at", "line_no", "line"))
+    lines = read_table(spark, tables, "landed_lines").select("file_name", "landed_at", "line_no", "line")
+    return L.repeated_files(lines)
 
 
 # DuckDB statement stating which landed files repeat an earlier file; the tests

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadkit.operators import words as W
 from loadkit.operators.cleaning import strip_non_printable
+from loadkit.operators.partitioning import spread
 from loadkit.sources.parquet import read_table
 
 
 def _book_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "book_lines")
+    """The book lines, spread over all cores: tokenising is per-row CPU work."""
+    return spread(read_table(spark, tables, "book_lines"))
 
 
 def book_tokens(spark: SparkSession, tables: str) -> DataFrame:
@@ -66,14 +68,14 @@ def approx_top_words(spark: SparkSession, tables: str) -> DataFrame:
 
 def documents_top_words(spark: SparkSession, tables: str) -> DataFrame:
     """The ten most frequent words over the lines of all documents."""
-    docs = read_table(spark, tables, "documents").select("text")
+    docs = spread(read_table(spark, tables, "documents").select("text"))
     lines = W.split_text_lines(docs, "text")
     return W.top_words(W.word_count(W.tokenize(lines, positions=False)), 10)
 
 
 def documents_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Every distinct word over the lines of all documents with its count."""
-    docs = read_table(spark, tables, "documents").select("text")
+    docs = spread(read_table(spark, tables, "documents").select("text"))
     return W.word_count(W.tokenize(W.split_text_lines(docs, "text"), positions=False))
 
 
