@@ -132,3 +132,5 @@ words AS (
 )
 SELECT word, count(*) AS n FROM words GROUP BY word ORDER BY n DESC, word LIMIT 10
 """
+
+DOCUMENTS_WORD_COUNT_SQL = DOCUMENTS_TOP_WORDS_SQL.replace("ORDER BY n DESC, word LIMIT 10\n", "")
