@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadkit.functions.strings import full_name
 from loadkit.operators.cleaning import quoted
 
 
@@ -60,6 +61,24 @@ def select_nested_fields(df: DataFrame, paths: Sequence[str | Sequence[str]]) ->
     return df.select(*cols)
 
 
+def format_full_name(
+    df: DataFrame,
+    name_col: str = "name",
+    salary_col: str = "salary",
+    parts: Sequence[str] = ("firstname", "middlename", "lastname"),
+    alias: str = "full_name",
+) -> DataFrame:
+    """Append ``first middle last, salary`` built from a name struct's trimmed parts.
+
+    Each part loses leading and trailing characters U+0000 to U+0020; an empty
+    middle name leaves two spaces; a null part or salary gives null.
+    """
+    name = F.col(quoted(name_col))
+    return df.withColumn(
+        alias, full_name(*[name.getField(p) for p in parts], F.col(quoted(salary_col)))
+    )
+
+
 def column_max(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:
     """One row holding the greatest non-null value of ``column`` (null if all are null)."""
     return df.agg(F.max(F.col(quoted(column))).alias(alias or f"max_{column}"))

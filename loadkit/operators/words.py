@@ -70,11 +70,15 @@ def top_words_per_group(
     return ranked.where(F.col("rank") <= k).select(*by, "rank", word_col, "n")
 
 
-def approx_distinct_words(tokens: DataFrame, rsd: float = 0.01, word_col: str = "word") -> DataFrame:
-    """Estimated number of distinct words (HyperLogLog++), as one ``distinct_words`` double."""
-    return tokens.agg(
-        F.approx_count_distinct(F.col(word_col), rsd=rsd).cast("double").alias("distinct_words")
-    )
+def approx_distinct_words(tokens: DataFrame, lg_config_k: int = 14, word_col: str = "word") -> DataFrame:
+    """Estimated number of distinct words, as one ``distinct_words`` double.
+
+    Each task builds a HyperLogLog sketch of 2^lg_config_k buckets (about 1.04 /
+    sqrt(2^k) relative error: 0.8% for the default 14) and only the sketches are
+    merged, so the shuffle is a few kilobytes per task however many words pass.
+    """
+    sketch = F.hll_sketch_agg(F.col(word_col), lg_config_k)
+    return tokens.agg(F.hll_sketch_estimate(sketch).cast("double").alias("distinct_words"))
 
 
 _SUMMARY_SCHEMA = StructType([StructField("word", StringType()), StructField("count", LongType())])

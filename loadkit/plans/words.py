@@ -57,7 +57,7 @@ def strip_non_printable_keep_whitespace(spark: SparkSession, tables: str) -> Dat
 
 
 def approx_distinct_words(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimated number of distinct words of all book lines (HyperLogLog++, ~1% error)."""
+    """Estimated number of distinct words of all book lines (HyperLogLog sketches, ~0.8% error)."""
     return W.approx_distinct_words(book_tokens(spark, tables))
 
 
