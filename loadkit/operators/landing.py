@@ -25,6 +25,7 @@ from loadkit.functions.records import (
     parse_utc_instant,
     record_text,
 )
+from loadkit.operators.joins import bounded_broadcast
 from loadkit.operators.partitioning import evaluate_once
 
 HIRES = "hired_employees"
@@ -253,6 +254,9 @@ def repeated_files(lines: DataFrame) -> DataFrame:
         F.col("_first.file_name").alias("same_as"),
         F.col("_lines"),
     ).where(F.col("file_name") != F.col("same_as"))
+    # One row per repeated file: broadcast when a count proves it small, so a very
+    # large file's lines are never gathered on one task by a join on its name.
+    candidates = bounded_broadcast(candidates)
     mine = lines.select("file_name", "line_no", "line")
     theirs = lines.select(
         F.col("file_name").alias("same_as"), "line_no", F.col("line").alias("_their_line")
