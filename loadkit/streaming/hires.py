@@ -10,6 +10,8 @@ rebuilds its snapshot from the previous batch's snapshot.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -89,15 +91,20 @@ def ingest_hires(
     quarantine_table: str,
     checkpoint: str,
     available_now: bool = True,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Append accepted hire rows to ``table`` and rejected records to ``quarantine_table``.
 
     Each batch's rows go to the ``batch_id`` partition of their table with dynamic
     partition overwrite, so a replayed batch rewrites the same partition. With
-    ``available_now`` the job processes every file present and stops.
+    ``available_now`` the job processes every file present and stops. ``prepare``
+    turns each micro-batch into landed lines first (for example
+    ``loadkit.sources.landing.number_landed_lines`` for raw CSV files).
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        if prepare is not None:
+            batch = prepare(batch)
         parsed = L.parse_hire_records(batch).persist()
         try:
             accepted = parsed.where(~F.col("rejected")).select("file_name", "line_no", *L.HIRE_COLUMNS)
@@ -117,7 +124,11 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
 
 
 def merge_hires(
-    lines: DataFrame, table: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame,
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Keep ``table`` holding the current hire per id, merging each batch of landed files.
 
@@ -128,6 +139,8 @@ def merge_hires(
     spark = lines.sparkSession
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        if prepare is not None:
+            batch = prepare(batch)
         base = read_snapshot(spark, table, SNAPSHOT_SCHEMA, before=batch_id)
         incoming = L.accepted_hires(batch).select(*SNAPSHOT_SCHEMA.fieldNames())
         merged = L.latest_per_key(
