@@ -99,3 +99,19 @@ def test_documents_lines(spark):
     df = spark.createDataFrame([("a b\r\nc\rd\n",), (None,)], "text string")
     lines = [r.line for r in W.split_text_lines(df, "text").collect()]
     assert lines == ["a b", "c", "d", ""]
+
+
+def test_tokens_on_random_lines(spark):
+    """Random lines over spaces, tabs, CRs and no-break spaces split like plain Python."""
+    import random
+
+    rng = random.Random(11)
+    alphabet = [" ", " ", "a", "B", "\t", "\r", "\xa0", ",", "​"]
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(2000)]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "line_no int, line string")
+    got = {}
+    for r in W.tokenize(df, keep=["line_no"]).collect():
+        got.setdefault(r.line_no, []).append((r.pos, r.word))
+    for i, line in enumerate(lines):
+        want = [] if line and not line.strip(" ") else line.rstrip(" ").split(" ")
+        assert [w for _, w in sorted(got.get(i, []))] == want, repr(line)
