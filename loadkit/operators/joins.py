@@ -15,14 +15,18 @@ from loadkit.operators.cleaning import quoted
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when a count proves ``df`` has at most ``max_rows`` rows (it stops counting past the bound)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if a count proves it has at most ``max_rows`` rows.
 
     The count is one cheap job over the (small) side; beyond the bound the frame is
     returned unmarked and Spark plans a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 @dataclass(frozen=True)

@@ -177,5 +177,6 @@ def schema_drift(
         schema_catalog(spark, {"pair": target}, TARGET, simple_types)
     )
     drift = column_field_drift(catalog)
+    # Both catalogs describe one table, so the verdict is exactly one row.
     verdict = validate_schema(catalog).select("table_name", "names_ok", "fields_ok")
     return drift.join(F.broadcast(verdict), "table_name").drop("table_name")
