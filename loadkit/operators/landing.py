@@ -25,7 +25,7 @@ from loadkit.functions.records import (
     parse_utc_instant,
     record_text,
 )
-from loadkit.operators.joins import bounded_broadcast
+from loadkit.operators.joins import bounded_broadcast, fits_broadcast
 from loadkit.operators.partitioning import evaluate_once
 
 HIRES = "hired_employees"
@@ -171,6 +171,31 @@ def latest_per_key(
     )
 
 
+def merge_latest(
+    base: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+) -> DataFrame:
+    """Apply ``incoming`` rows to ``base`` (both with ``key + values`` columns): per key the
+    row greatest in ``order`` wins.
+
+    When ``incoming`` is proven small enough to broadcast (a count; cache it first),
+    stored rows of keys it does not touch go straight from the scan to the output
+    through a broadcast anti join and only the touched keys are aggregated;
+    otherwise everything is aggregated together. Both give the same rows.
+    """
+    columns = [*key, *[v for v in values if v not in key]]
+    if not fits_broadcast(incoming):
+        return latest_per_key(base.unionByName(incoming), key, order, values).select(*columns)
+    touched = F.broadcast(incoming.select(*key).distinct())
+    untouched = base.join(touched, list(key), "left_anti").select(*columns)
+    stored = base.join(touched, list(key), "left_semi")
+    changed = latest_per_key(stored.unionByName(incoming), key, order, values)
+    return untouched.unionByName(changed.select(*columns))
+
+
 def upsert_hires(lines: DataFrame) -> DataFrame:
     """Current hires keyed by id: every field of the id's last accepted record.
 

@@ -5,11 +5,28 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from loadkit.operators import landing as L
 from loadkit.operators.partitioning import spread
 from loadkit.plans.hires import instant_literal
 from loadkit.sources.parquet import read_table
+from loadkit.sources.snapshots import next_batch_id, read_snapshot, write_snapshot
+from loadkit.streaming.hires import CURRENT_HIRES_SCHEMA, SNAPSHOT_SCHEMA, SNAPSHOT_VALUES
+from loadkit.workspace import new_folder
+
+# Current jobs and departments, with the winning record's order columns kept.
+DIMENSIONS_SCHEMA = StructType(
+    [
+        StructField("target", StringType()),
+        StructField("id", IntegerType()),
+        StructField("name", StringType()),
+        StructField("file_name", StringType()),
+        StructField("landed_at", TimestampType()),
+        StructField("line_no", IntegerType()),
+    ]
+)
 
 # Time of the previous incremental load: 2022-01-01 00:00:00 UTC.
 PREVIOUS_LOAD_TIME = _dt.datetime(2022, 1, 1, tzinfo=_dt.timezone.utc)
@@ -35,21 +52,102 @@ def accepted_landed_hires(spark: SparkSession, tables: str) -> DataFrame:
     return L.accepted_hires(landed_lines(spark, tables)).drop("landed_at")
 
 
-def upsert_hires_from_landings(spark: SparkSession, tables: str) -> DataFrame:
-    """Current hires keyed by id; the latest landing of each id wins."""
-    return L.upsert_hires(landed_lines(spark, tables))
+def _merge_into(spark: SparkSession, table: str, incoming: DataFrame, schema: StructType, key: list[str]) -> None:
+    """Merge ``incoming`` into the snapshot table at ``table`` as its next load."""
+    load = next_batch_id(spark, table)
+    base = read_snapshot(spark, table, schema, before=load)
+    incoming = incoming.select(*schema.fieldNames()).persist()
+    try:
+        values = [c for c in schema.fieldNames() if c not in key]
+        write_snapshot(spark, table, load, L.merge_latest(base, incoming, key, L.LANDING_ORDER, values))
+    finally:
+        incoming.unpersist()
+
+
+def merge_hires_into(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
+    """Merge the accepted hire records of ``lines`` into the current hires table at ``table``.
+
+    A record replaces every field of its id's stored row when it is later in landing
+    order; merging again, file by file or after a failed load gives the same table.
+    Returns the current table.
+    """
+    _merge_into(spark, table, L.accepted_hires(lines), SNAPSHOT_SCHEMA, ["id"])
+    return read_snapshot(spark, table, SNAPSHOT_SCHEMA).select(*CURRENT_HIRES_SCHEMA.fieldNames())
+
+
+def merge_dimensions_into(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
+    """Merge landed job and department records into the current dimensions table at ``table``."""
+    _merge_into(spark, table, L.parse_dimension_records(lines), DIMENSIONS_SCHEMA, ["target", "id"])
+    return read_snapshot(spark, table, DIMENSIONS_SCHEMA).select("target", "id", "name", "file_name")
+
 
+def upsert_hires_from_landings(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
+    """Current hires keyed by id, merged into a hires table; the latest landing of each id wins."""
+    return merge_hires_into(spark, landed_lines(spark, tables), table or new_folder(spark, "current-hires"))
 
-def upsert_dimensions_from_landings(spark: SparkSession, tables: str) -> DataFrame:
+
+def upsert_dimensions_from_landings(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
     """Current jobs and departments keyed by target and id; the latest landing wins."""
-    return L.upsert_dimensions(landed_lines(spark, tables))
+    return merge_dimensions_into(spark, landed_lines(spark, tables), table or new_folder(spark, "dimensions"))
+
+
+LOADS_SCHEMA = StructType(
+    [StructField("load_after", TimestampType()), StructField("loaded_through", TimestampType())]
+)
+
+
+def load_landed_since(
+    spark: SparkSession,
+    lines: DataFrame,
+    table: str,
+    loads_table: str,
+    after: _dt.datetime | None = None,
+) -> DataFrame:
+    """Append accepted hire rows of files landed after the previous load; record this load.
+
+    The previous load time is ``after`` or, when not given, the newest
+    ``loaded_through`` recorded in ``loads_table``. Rows go to the ``load_after``
+    partition of ``table`` and the load's time range to ``loads_table``, both with
+    dynamic partition overwrite, so rerunning a load with the same previous time
+    replaces its own rows instead of adding them again. Returns the rows appended.
+    """
+    if after is None:
+        recorded = None
+        try:
+            recorded = spark.read.schema(LOADS_SCHEMA).parquet(loads_table).agg(F.max("loaded_through")).first()[0]
+        except Exception as err:  # no load recorded yet
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+        bound = F.lit(recorded).cast("timestamp") if recorded is not None else F.lit(None).cast("timestamp")
+    else:
+        bound = instant_literal(after)
+    newer = lines.where(bound.isNull() | (F.col("landed_at") > bound))
+    rows = L.accepted_hires(newer).select("file_name", "line_no", "landed_at", *L.HIRE_COLUMNS)
+    mark = F.coalesce(bound, F.lit("0001-01-01 00:00:00").cast("timestamp"))
+    (
+        rows.withColumn("load_after", mark)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("load_after")
+        .parquet(table)
+    )
+    through = newer.agg(F.max("landed_at").alias("loaded_through")).select(
+        mark.alias("load_after"), F.coalesce(F.col("loaded_through"), mark).alias("loaded_through")
+    )
+    through.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_after").parquet(
+        loads_table
+    )
+    written = spark.read.parquet(table).where(F.col("load_after") == mark)
+    return written.select("file_name", "line_no", "landed_at", *L.HIRE_COLUMNS)
 
 
 def load_hires_landed_since(
     spark: SparkSession, tables: str, after: _dt.datetime = PREVIOUS_LOAD_TIME
 ) -> DataFrame:
-    """Accepted hire records of files that landed after the previous load time."""
-    return L.landed_since(landed_lines(spark, tables), instant_literal(after))
+    """Incremental load of hire files that landed after the previous load time."""
+    return load_landed_since(
+        spark, landed_lines(spark, tables), new_folder(spark, "hires"), new_folder(spark, "loads"), after
+    )
 
 
 def duplicate_landed_files(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Replay-safe table snapshots for streaming merges.
+"""Replay-safe table snapshots for merges, batch or streaming.
 
-A merged table is kept in two slots, ``slot=0`` and ``slot=1``. Micro-batch ``n``
+A merged table is kept in two slots, ``slot=0`` and ``slot=1``. Merge ``n`` (a
+micro-batch id, or a load number for batch merges)
 reads the snapshot committed by batch ``n - 1`` (slot ``(n - 1) % 2``), merges its
 rows and overwrites slot ``n % 2``, then records ``n`` in ``_commits``. Batch ``n``
 never touches the slot it reads, so a batch that fails part way, or is replayed
@@ -54,3 +55,9 @@ def write_snapshot(spark: SparkSession, table: str, batch_id: int, merged: DataF
     spark.createDataFrame([(batch_id,)], _COMMIT_SCHEMA).write.mode("overwrite").parquet(
         f"{table}/_commits/b{batch_id:012d}"
     )
+
+
+def next_batch_id(spark: SparkSession, table: str) -> int:
+    """The number for the next batch merge into ``table``: one past the newest commit."""
+    last = last_commit(spark, table)
+    return 0 if last is None else last + 1

@@ -25,8 +25,7 @@ from pyspark.sql.types import (
 )
 
 from loadkit.operators import landing as L
-from loadkit.operators.joins import fits_broadcast
-from loadkit.streaming.snapshots import read_snapshot, write_snapshot
+from loadkit.sources.snapshots import read_snapshot, write_snapshot
 
 LANDED_LINES_SCHEMA = StructType(
     [
@@ -53,6 +52,7 @@ CURRENT_HIRES_SCHEMA = StructType(
 # The merged snapshot also keeps each row's line number, so later batches order
 # landings exactly as one pass over all files would.
 SNAPSHOT_SCHEMA = StructType(CURRENT_HIRES_SCHEMA.fields + [StructField("line_no", IntegerType())])
+SNAPSHOT_VALUES = [c for c in SNAPSHOT_SCHEMA.fieldNames() if c != "id"]
 
 BATCH = "batch_id"
 
@@ -145,7 +145,8 @@ def merge_hires(
         base = read_snapshot(spark, table, SNAPSHOT_SCHEMA, before=batch_id)
         incoming = L.accepted_hires(batch).select(*SNAPSHOT_SCHEMA.fieldNames()).persist()
         try:
-            write_snapshot(spark, table, batch_id, _merge_by_id(base, incoming))
+            merged = L.merge_latest(base, incoming, ["id"], L.LANDING_ORDER, SNAPSHOT_VALUES)
+            write_snapshot(spark, table, batch_id, merged)
         finally:
             incoming.unpersist()
 
@@ -153,26 +154,6 @@ def merge_hires(
     return _run(writer, available_now)
 
 
-def _merge_by_id(base: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored rows with the batch's records applied, id by id.
-
-    When the batch's distinct ids are few enough to broadcast (checked by a count),
-    stored rows of other ids stream straight from the scan to the write through a
-    broadcast anti join, and only the rows of touched ids are aggregated. Otherwise
-    the whole table is re-aggregated with the batch.
-    """
-    values = [c for c in SNAPSHOT_SCHEMA.fieldNames() if c != "id"]
-    # The batch's row count bounds its distinct ids, and counting the (cached)
-    # batch needs no shuffle.
-    if not fits_broadcast(incoming):
-        return L.latest_per_key(base.unionByName(incoming), ["id"], L.LANDING_ORDER, values)
-    touched = F.broadcast(incoming.select("id").distinct())
-    untouched = base.join(touched, "id", "left_anti")
-    stored = base.join(touched, "id", "left_semi")
-    changed = L.latest_per_key(stored.unionByName(incoming), ["id"], L.LANDING_ORDER, values)
-    return untouched.unionByName(changed.select(*SNAPSHOT_SCHEMA.fieldNames()))
-
-
 def read_current_hires(spark: SparkSession, table: str) -> DataFrame:
     """The current hires table as of the newest committed batch."""
     return read_snapshot(spark, table, SNAPSHOT_SCHEMA).select(*CURRENT_HIRES_SCHEMA.fieldNames())

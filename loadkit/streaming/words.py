@@ -3,7 +3,7 @@
 The counts live in Spark's checkpointed aggregation state (one row per word,
 partitioned by word), so a restarted job continues from the last committed batch
 without counting a file twice. After every batch the full counts are written as a
-replay-safe snapshot (see ``loadkit.streaming.snapshots``).
+replay-safe snapshot (see ``loadkit.sources.snapshots``).
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from loadkit.operators.words import tokenize, word_count
-from loadkit.streaming.snapshots import read_snapshot, write_snapshot
+from loadkit.sources.snapshots import read_snapshot, write_snapshot
 
 WORD_COUNTS_SCHEMA = StructType([StructField("word", StringType()), StructField("n", LongType())])
 

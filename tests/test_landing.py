@@ -7,6 +7,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from loadkit.operators import landing as L
 from loadkit.plans import landings
@@ -123,3 +124,32 @@ def test_upsert_is_order_free(spark, sf001):
         current, ["id"], L.LANDING_ORDER, ["name", "datetime", "department_id", "job_id", "file_name", "landed_at"]
     ).select("id", "name", "datetime", "department_id", "job_id", "file_name", "landed_at")
     assert spark_bag(stepwise) == whole
+
+
+def test_table_merges_file_by_file_and_again(spark, odd, scratch):
+    """Merging into the hires table file by file, then everything again, gives the one-pass table."""
+    lines = landings.landed_lines(spark, odd)
+    whole = spark_bag(L.upsert_hires(lines))
+    files = [r.file_name for r in lines.select("file_name", "landed_at").distinct().orderBy("landed_at", "file_name").collect()]
+    table = f"{scratch}/current"
+    for f in files:
+        landings.merge_hires_into(spark, lines.where(F.col("file_name") == f), table)
+    assert spark_bag(landings.merge_hires_into(spark, lines, table)) == whole
+    dims = f"{scratch}/dims"
+    landings.merge_dimensions_into(spark, lines, dims)
+    again = landings.merge_dimensions_into(spark, lines, dims)
+    assert spark_bag(again) == spark_bag(L.upsert_dimensions(lines))
+
+
+def test_incremental_load_reruns_and_records(spark, sf001, scratch):
+    lines = landings.landed_lines(spark, sf001)
+    table, loads = f"{scratch}/hires", f"{scratch}/loads"
+    after = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
+    first = spark_bag(landings.load_landed_since(spark, lines, table, loads, after))
+    second = spark_bag(landings.load_landed_since(spark, lines, table, loads, after))
+    assert first == second == bag(R.landed_since(python_lines(sf001), dt.datetime(2022, 1, 1)))
+    assert spark.read.parquet(table).count() == sum(first.values())
+    nothing_new = landings.load_landed_since(spark, lines, table, loads)
+    assert nothing_new.count() == 0
+    marks = spark.read.parquet(loads).collect()
+    assert max(r.loaded_through for r in marks) == max(r.landed_at for r in lines.select("landed_at").collect())
