@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     IntegerType,
-    LongType,
     ShortType,
     StringType,
     StructField,

@@ -13,7 +13,7 @@ from loadkit.operators.partitioning import spread
 from loadkit.plans.hires import instant_literal
 from loadkit.sources.parquet import read_table
 from loadkit.sources.snapshots import next_batch_id, read_snapshot, write_snapshot
-from loadkit.streaming.hires import CURRENT_HIRES_SCHEMA, SNAPSHOT_SCHEMA, SNAPSHOT_VALUES
+from loadkit.streaming.hires import CURRENT_HIRES_SCHEMA, SNAPSHOT_SCHEMA
 from loadkit.workspace import new_folder
 
 # Current jobs and departments, with the winning record's order columns kept.
