@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
 
 from loadkit.functions.records import csv_fields, has_unclosed_quote
+from loadkit.operators import landing as L
 from loadkit.plans import hires, landings, words
+from loadkit.plans.hires import instant_literal
 from tests import landing_reference as R
 
 
@@ -18,7 +21,9 @@ def _plan(df):
 
 
 def test_landed_since_pushes_filter_to_scan(spark, sf0001):
-    plan = landings.load_hires_landed_since(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    after = instant_literal(dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc))
+    df = L.landed_since(landings.landed_lines(spark, sf0001), after)
+    plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(landed_at)" in plan and "GreaterThan(landed_at" in plan
 
 
