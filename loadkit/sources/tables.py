@@ -46,10 +46,15 @@ def read_table(
     jdbc_url: str | None = None,
     properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read ``table`` back from the database or the catalog."""
+    """Read ``table`` back from the database or the catalog.
+
+    JDBC reads allow aggregate push-down, so counting a table runs ``COUNT(*)`` in
+    the database instead of moving its rows.
+    """
     if jdbc_url is None:
         return spark.read.table(table)
-    return spark.read.jdbc(jdbc_url, table, properties=_jdbc_options(properties))
+    options = {"pushDownAggregate": "true", **_jdbc_options(properties)}
+    return spark.read.jdbc(jdbc_url, table, properties=options)
 
 
 def ensure_catalog_database(spark: SparkSession, database: str, location: str) -> None:
