@@ -11,9 +11,9 @@ broadcast back.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadkit.operators.joins import bounded_broadcast
@@ -45,13 +45,20 @@ def landed_text_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return _with_metadata(reader.text(source))
 
 
-def number_landed_lines(raw: DataFrame, target: str, root: str | None = None) -> DataFrame:
+def number_landed_lines(
+    raw: DataFrame,
+    target: str,
+    root: str | None = None,
+    file_name: Callable[[Column], Column] | None = None,
+    landed_at: Callable[[Column], Column] | None = None,
+) -> DataFrame:
     """Landed lines ``(file_name, target, line_no, line, landed_at)`` from raw lines.
 
     ``file_name`` is the file's path with ``root`` (and the slash after it) removed
-    when the path starts with it; ``landed_at`` is the file's modification time.
-    Works on any static frame from ``read_landed_text``, including one micro-batch
-    of ``landed_text_stream``.
+    when the path starts with it, and ``landed_at`` the file's modification time;
+    either can instead be computed from the path by the given functions (for a
+    landing zone that records them in folder names). Works on any static frame from
+    ``read_landed_text``, including one micro-batch of ``landed_text_stream``.
     """
     rows = raw.select(*RAW_COLUMNS, F.monotonically_increasing_id().alias("_row"))
     splits = rows.groupBy("_path", "_block").agg(
@@ -61,16 +68,21 @@ def number_landed_lines(raw: DataFrame, target: str, root: str | None = None) ->
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     numbered = rows.join(bounded_broadcast(splits.drop("_n")), ["_path", "_block"])
     line_no = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("int")
-    name = F.col("_path")
-    if root is not None:
+    path = F.col("_path")
+    if file_name is not None:
+        name = file_name(path)
+    elif root is not None:
         prefix = root.rstrip("/") + "/"
-        name = F.when(name.startswith(prefix), F.substring(name, len(prefix) + 1, 1 << 30)).otherwise(name)
+        name = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
+    else:
+        name = path
+    landed = landed_at(path) if landed_at is not None else F.col("_landed")
     return numbered.select(
         name.alias("file_name"),
         F.lit(target).alias("target"),
         line_no.alias("line_no"),
         "line",
-        F.col("_landed").alias("landed_at"),
+        landed.alias("landed_at"),
     )
 
 
