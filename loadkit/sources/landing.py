@@ -5,8 +5,8 @@ only, so a large file is spread over many tasks and never held in one row. Line
 numbers are rebuilt from the read itself: each split of a file is one run of
 consecutive row ids inside one task, so a row's line number is the number of
 lines in the file's earlier splits plus its place in its own split. Only one
-small row per split (its first row id and line count) is aggregated and
-broadcast back.
+small row per split (its first row id and line count) is aggregated and joined
+back.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadkit.operators.joins import bounded_broadcast
-
 # The raw columns every landed-file reader provides before lines are numbered.
 RAW_COLUMNS = ["line", "_path", "_block", "_landed"]
 
@@ -66,7 +64,9 @@ def number_landed_lines(
     )
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = rows.join(bounded_broadcast(splits.drop("_n")), ["_path", "_block"])
+    # One row per split: adaptive execution measures it at run time and broadcasts
+    # it when small (the usual case), else joins by shuffle.
+    numbered = rows.join(splits.drop("_n"), ["_path", "_block"])
     line_no = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("int")
     path = F.col("_path")
     if file_name is not None:
