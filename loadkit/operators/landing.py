@@ -172,7 +172,7 @@ def latest_per_key(
 
 
 def merge_latest(
-    base: DataFrame,
+    base: DataFrame | None,
     incoming: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
@@ -184,9 +184,12 @@ def merge_latest(
     When ``incoming`` is proven small enough to broadcast (a count; cache it first),
     stored rows of keys it does not touch go straight from the scan to the output
     through a broadcast anti join and only the touched keys are aggregated;
-    otherwise everything is aggregated together. Both give the same rows.
+    otherwise everything is aggregated together. Both give the same rows. A
+    ``base`` of None (nothing stored yet) merges ``incoming`` alone.
     """
     columns = [*key, *[v for v in values if v not in key]]
+    if base is None:
+        return latest_per_key(incoming, key, order, values).select(*columns)
     if not fits_broadcast(incoming):
         return latest_per_key(base.unionByName(incoming), key, order, values).select(*columns)
     touched = F.broadcast(incoming.select(*key).distinct())

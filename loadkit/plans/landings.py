@@ -12,7 +12,7 @@ from loadkit.operators import landing as L
 from loadkit.operators.partitioning import spread
 from loadkit.plans.hires import instant_literal
 from loadkit.sources.parquet import read_table
-from loadkit.sources.snapshots import next_batch_id, read_snapshot, write_snapshot
+from loadkit.sources.snapshots import next_batch_id, read_snapshot, read_snapshot_if_any, write_snapshot
 from loadkit.streaming.hires import CURRENT_HIRES_SCHEMA, SNAPSHOT_SCHEMA
 from loadkit.workspace import new_folder
 
@@ -55,7 +55,7 @@ def accepted_landed_hires(spark: SparkSession, tables: str) -> DataFrame:
 def _merge_into(spark: SparkSession, table: str, incoming: DataFrame, schema: StructType, key: list[str]) -> None:
     """Merge ``incoming`` into the snapshot table at ``table`` as its next load."""
     load = next_batch_id(spark, table)
-    base = read_snapshot(spark, table, schema, before=load)
+    base = read_snapshot_if_any(spark, table, schema, before=load)
     incoming = incoming.select(*schema.fieldNames()).persist()
     try:
         values = [c for c in schema.fieldNames() if c not in key]

@@ -43,9 +43,17 @@ def _slot(table: str, batch_id: int) -> str:
 
 def read_snapshot(spark: SparkSession, table: str, schema: StructType, before: int | None = None) -> DataFrame:
     """The committed snapshot (as of the newest batch below ``before``), or an empty frame."""
+    stored = read_snapshot_if_any(spark, table, schema, before)
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
+def read_snapshot_if_any(
+    spark: SparkSession, table: str, schema: StructType, before: int | None = None
+) -> DataFrame | None:
+    """The committed snapshot (as of the newest batch below ``before``), or None if there is none."""
     batch = last_commit(spark, table, before)
     if batch is None:
-        return spark.createDataFrame([], schema)
+        return None
     return spark.read.schema(schema).parquet(_slot(table, batch))
 
 

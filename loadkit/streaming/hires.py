@@ -25,7 +25,7 @@ from pyspark.sql.types import (
 )
 
 from loadkit.operators import landing as L
-from loadkit.sources.snapshots import read_snapshot, write_snapshot
+from loadkit.sources.snapshots import read_snapshot, read_snapshot_if_any, write_snapshot
 
 LANDED_LINES_SCHEMA = StructType(
     [
@@ -142,7 +142,7 @@ def merge_hires(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         if prepare is not None:
             batch = prepare(batch)
-        base = read_snapshot(spark, table, SNAPSHOT_SCHEMA, before=batch_id)
+        base = read_snapshot_if_any(spark, table, SNAPSHOT_SCHEMA, before=batch_id)
         incoming = L.accepted_hires(batch).select(*SNAPSHOT_SCHEMA.fieldNames()).persist()
         try:
             merged = L.merge_latest(base, incoming, ["id"], L.LANDING_ORDER, SNAPSHOT_VALUES)
