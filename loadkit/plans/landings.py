@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from loadkit.operators import landing as L
+from loadkit.operators.joins import Reference, flag_orphans
 from loadkit.operators.partitioning import spread
 from loadkit.plans.hires import instant_literal
 from loadkit.sources.parquet import read_table
@@ -91,6 +92,25 @@ def upsert_dimensions_from_landings(spark: SparkSession, tables: str, table: str
     return merge_dimensions_into(spark, landed_lines(spark, tables), table or new_folder(spark, "dimensions"))
 
 
+def current_dimension_orphans(spark: SparkSession, tables: str) -> DataFrame:
+    """Current hires (merged from landings) whose department or job id is not a current
+    department or job (merged from landings), with one flag per reference.
+
+    A check a load runs before publishing: landed hires may refer to ids that the
+    landed dimension files never defined.
+    """
+    lines = landed_lines(spark, tables)
+    current = L.upsert_hires(lines)
+    dims = L.upsert_dimensions(lines)
+    return flag_orphans(
+        current,
+        [
+            Reference("department_id", dims.where(F.col("target") == "departments"), "id", "bad_department"),
+            Reference("job_id", dims.where(F.col("target") == "jobs"), "id", "bad_job"),
+        ],
+    )
+
+
 LOADS_SCHEMA = StructType(
     [StructField("load_after", TimestampType()), StructField("loaded_through", TimestampType())]
 )

@@ -153,3 +153,16 @@ def test_incremental_load_reruns_and_records(spark, sf001, scratch):
     assert nothing_new.count() == 0
     marks = spark.read.parquet(loads).collect()
     assert max(r.loaded_through for r in marks) == max(r.landed_at for r in lines.select("landed_at").collect())
+
+
+def test_current_dimension_orphans(spark, sf001):
+    got = spark_bag(landings.current_dimension_orphans(spark, sf001))
+    lines = python_lines(sf001)
+    dims = {(t, i) for t, i, _, _ in R.upsert_dimensions(lines)}
+    want = []
+    for ident, name, when, dept, job, f, landed in R.upsert_hires(lines):
+        bad_dept = dept is not None and ("departments", dept) not in dims
+        bad_job = job is not None and ("jobs", job) not in dims
+        if bad_dept or bad_job:
+            want.append((ident, name, when, dept, job, f, landed, bad_dept, bad_job))
+    assert got == bag(want)
