@@ -99,7 +99,11 @@ def current_dimension_orphans(spark: SparkSession, tables: str) -> DataFrame:
     A check a load runs before publishing: landed hires may refer to ids that the
     landed dimension files never defined.
     """
-    lines = landed_lines(spark, tables)
+    return landing_orphans(landed_lines(spark, tables))
+
+
+def landing_orphans(lines: DataFrame) -> DataFrame:
+    """Current hires of ``lines`` whose department or job id the current dimensions lack."""
     current = L.upsert_hires(lines)
     dims = L.upsert_dimensions(lines)
     return flag_orphans(

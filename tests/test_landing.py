@@ -155,9 +155,12 @@ def test_incremental_load_reruns_and_records(spark, sf001, scratch):
     assert max(r.loaded_through for r in marks) == max(r.landed_at for r in lines.select("landed_at").collect())
 
 
-def test_current_dimension_orphans(spark, sf001):
-    got = spark_bag(landings.current_dimension_orphans(spark, sf001))
-    lines = python_lines(sf001)
+@pytest.mark.parametrize("source", ["made_up", "sf0.01"])
+def test_current_dimension_orphans(spark, sf001, source):
+    if source == "made_up":
+        got, lines = spark_bag(landings.landing_orphans(spark.createDataFrame(MADE_UP, SCHEMA))), MADE_UP
+    else:
+        got, lines = spark_bag(landings.current_dimension_orphans(spark, sf001)), python_lines(sf001)
     dims = {(t, i) for t, i, _, _ in R.upsert_dimensions(lines)}
     want = []
     for ident, name, when, dept, job, f, landed in R.upsert_hires(lines):
@@ -166,3 +169,5 @@ def test_current_dimension_orphans(spark, sf001):
         if bad_dept or bad_job:
             want.append((ident, name, when, dept, job, f, landed, bad_dept, bad_job))
     assert got == bag(want)
+    if source == "made_up":
+        assert want
