@@ -15,20 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-_COMMIT_SCHEMA = StructType([StructField("batch_id", LongType())])
-
+from loadkit.workspace import path_exists
 
-def _hadoop_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+_COMMIT_SCHEMA = StructType([StructField("batch_id", LongType())])
 
 
 def last_commit(spark: SparkSession, table: str, before: int | None = None) -> int | None:
     """The newest committed batch id (below ``before`` if given), or None."""
     commits = f"{table}/_commits"
-    if not _hadoop_exists(spark, commits):
+    if not path_exists(spark, commits):
         return None
     df = spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(commits)
     if before is not None:
