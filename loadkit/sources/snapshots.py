@@ -6,30 +6,30 @@ reads the snapshot committed by batch ``n - 1`` (slot ``(n - 1) % 2``), merges i
 rows and overwrites slot ``n % 2``, then records ``n`` in ``_commits``. Batch ``n``
 never touches the slot it reads, so a batch that fails part way, or is replayed
 after a restart, recomputes exactly the same snapshot; readers always use the
-slot of the newest committed batch.
+slot of the newest committed batch. Commits are empty marker files named for the
+batch, so finding the newest one is a folder listing, not a Spark job.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from loadkit.workspace import path_exists
+from loadkit.workspace import list_names, touch
 
-_COMMIT_SCHEMA = StructType([StructField("batch_id", LongType())])
+_COMMIT_PREFIX = "b"
 
 
 def last_commit(spark: SparkSession, table: str, before: int | None = None) -> int | None:
     """The newest committed batch id (below ``before`` if given), or None."""
-    commits = f"{table}/_commits"
-    if not path_exists(spark, commits):
-        return None
-    df = spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(commits)
+    batches = [
+        int(name[len(_COMMIT_PREFIX):])
+        for name in list_names(spark, f"{table}/_commits")
+        if name.startswith(_COMMIT_PREFIX) and name[len(_COMMIT_PREFIX):].isdigit()
+    ]
     if before is not None:
-        df = df.where(F.col("batch_id") < before)
-    row = df.agg(F.max("batch_id")).first()
-    return None if row is None or row[0] is None else int(row[0])
+        batches = [b for b in batches if b < before]
+    return max(batches) if batches else None
 
 
 def _slot(table: str, batch_id: int) -> str:
@@ -55,9 +55,7 @@ def read_snapshot_if_any(
 def write_snapshot(spark: SparkSession, table: str, batch_id: int, merged: DataFrame) -> None:
     """Write batch ``batch_id``'s snapshot into its slot, then commit the batch id."""
     merged.write.mode("overwrite").parquet(_slot(table, batch_id))
-    spark.createDataFrame([(batch_id,)], _COMMIT_SCHEMA).write.mode("overwrite").parquet(
-        f"{table}/_commits/b{batch_id:012d}"
-    )
+    touch(spark, f"{table}/_commits/{_COMMIT_PREFIX}{batch_id:012d}")
 
 
 def next_batch_id(spark: SparkSession, table: str) -> int:
