@@ -286,9 +286,12 @@ def repeated_files(lines: DataFrame) -> DataFrame:
     # large file's lines are never gathered on one task by a join on its name.
     candidates = bounded_broadcast(candidates)
     mine = lines.select("file_name", "line_no", "line")
+    # Only the first files of repeated groups are compared against, so only their
+    # lines enter the line-by-line join.
+    firsts_only = candidates.select("same_as").distinct()
     theirs = lines.select(
         F.col("file_name").alias("same_as"), "line_no", F.col("line").alias("_their_line")
-    )
+    ).join(firsts_only, "same_as", "left_semi")
     checked = (
         candidates.join(mine, "file_name")
         .join(theirs, ["same_as", "line_no"], "left")
