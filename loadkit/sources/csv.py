@@ -124,15 +124,22 @@ def inferred_types(schema: StructType) -> list[tuple[int, str, str]]:
 
 
 def write_csv_single(
-    df: DataFrame, folder: str, mode: str = "errorifexists", **options: str
+    df: DataFrame,
+    folder: str,
+    mode: str = "errorifexists",
+    order_by: Sequence[str] | None = None,
+    **options: str,
 ) -> str:
     """Write a folder holding exactly one headerless CSV data file; return the folder.
 
-    A shuffle to one partition keeps upstream work parallel but not row order;
-    sort inside the single partition first if order matters. For large tables use
-    ``write_csv_parallel``.
+    A shuffle to one partition keeps upstream work parallel; ``order_by`` sorts the
+    rows inside that single partition, since the shuffle itself keeps no order.
+    Meant for small tables (one writer task); use ``write_csv_parallel`` otherwise.
     """
-    df.repartition(1).write.mode(mode).options(header="false", **options).csv(folder)
+    single = df.repartition(1)
+    if order_by:
+        single = single.sortWithinPartitions(*order_by)
+    single.write.mode(mode).options(header="false", **options).csv(folder)
     return folder
 
 

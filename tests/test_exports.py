@@ -138,3 +138,11 @@ def test_read_text_lines(spark, scratch):
         f.write("a\r\nb\rc\n\n  \nü\U0001F600\n".encode())
     lines = [r.line for r in read_text_lines(spark, f"{scratch}/t").collect()]
     assert lines == ["a", "b\rc", "", "  ", "ü\U0001F600"]
+
+
+def test_single_export_in_order(spark, sf001, scratch):
+    jobs = spark.read.parquet(f"{sf001}/jobs.parquet")
+    folder = CSV.write_csv_single(jobs.repartition(4), f"{scratch}/ordered", order_by=["id"])
+    with open(_data_files(folder)[0], encoding="utf-8") as f:
+        ids = [int(line.split(",", 1)[0]) for line in f.read().splitlines()]
+    assert ids == sorted(r.id for r in jobs.collect())
