@@ -1,13 +1,13 @@
 """Replay-safe table snapshots for merges, batch or streaming.
 
 A merged table is kept in two slots, ``slot=0`` and ``slot=1``. Merge ``n`` (a
-micro-batch id, or a load number for batch merges)
-reads the snapshot committed by batch ``n - 1`` (slot ``(n - 1) % 2``), merges its
-rows and overwrites slot ``n % 2``, then records ``n`` in ``_commits``. Batch ``n``
-never touches the slot it reads, so a batch that fails part way, or is replayed
-after a restart, recomputes exactly the same snapshot; readers always use the
-slot of the newest committed batch. Commits are empty marker files named for the
-batch, so finding the newest one is a folder listing, not a Spark job.
+micro-batch id, or a load number for batch merges) reads the snapshot of the
+newest commit before ``n``, merges its rows, writes them to the other slot, then
+records ``n`` and the slot in ``_commits``. A merge never touches the slot it
+reads, so a merge that fails part way, or is replayed after a restart, recomputes
+exactly the same snapshot; readers always use the slot of the newest commit.
+Commits are empty marker files named for the batch and slot, so finding the
+newest one is a folder listing, not a Spark job.
 """
 
 from __future__ import annotations
@@ -20,20 +20,29 @@ from loadkit.workspace import list_names, touch
 _COMMIT_PREFIX = "b"
 
 
+def _commits(spark: SparkSession, table: str) -> list[tuple[int, int]]:
+    found = []
+    for name in list_names(spark, f"{table}/_commits"):
+        batch, _, slot = name[len(_COMMIT_PREFIX):].partition("_s")
+        if name.startswith(_COMMIT_PREFIX) and batch.isdigit() and slot in ("0", "1"):
+            found.append((int(batch), int(slot)))
+    return found
+
+
+def last_commit_slot(spark: SparkSession, table: str, before: int | None = None) -> tuple[int, int] | None:
+    """``(batch id, slot)`` of the newest commit (below ``before`` if given), or None."""
+    commits = [c for c in _commits(spark, table) if before is None or c[0] < before]
+    return max(commits) if commits else None
+
+
 def last_commit(spark: SparkSession, table: str, before: int | None = None) -> int | None:
     """The newest committed batch id (below ``before`` if given), or None."""
-    batches = [
-        int(name[len(_COMMIT_PREFIX):])
-        for name in list_names(spark, f"{table}/_commits")
-        if name.startswith(_COMMIT_PREFIX) and name[len(_COMMIT_PREFIX):].isdigit()
-    ]
-    if before is not None:
-        batches = [b for b in batches if b < before]
-    return max(batches) if batches else None
+    found = last_commit_slot(spark, table, before)
+    return None if found is None else found[0]
 
 
-def _slot(table: str, batch_id: int) -> str:
-    return f"{table}/slot={batch_id % 2}"
+def _slot_path(table: str, slot: int) -> str:
+    return f"{table}/slot={slot}"
 
 
 def read_snapshot(spark: SparkSession, table: str, schema: StructType, before: int | None = None) -> DataFrame:
@@ -46,16 +55,19 @@ def read_snapshot_if_any(
     spark: SparkSession, table: str, schema: StructType, before: int | None = None
 ) -> DataFrame | None:
     """The committed snapshot (as of the newest batch below ``before``), or None if there is none."""
-    batch = last_commit(spark, table, before)
-    if batch is None:
+    found = last_commit_slot(spark, table, before)
+    if found is None:
         return None
-    return spark.read.schema(schema).parquet(_slot(table, batch))
+    return spark.read.schema(schema).parquet(_slot_path(table, found[1]))
 
 
 def write_snapshot(spark: SparkSession, table: str, batch_id: int, merged: DataFrame) -> None:
-    """Write batch ``batch_id``'s snapshot into its slot, then commit the batch id."""
-    merged.write.mode("overwrite").parquet(_slot(table, batch_id))
-    touch(spark, f"{table}/_commits/{_COMMIT_PREFIX}{batch_id:012d}")
+    """Write batch ``batch_id``'s snapshot into the slot the previous commit does not use,
+    then commit the batch id and slot."""
+    previous = last_commit_slot(spark, table, before=batch_id)
+    slot = 0 if previous is None else 1 - previous[1]
+    merged.write.mode("overwrite").parquet(_slot_path(table, slot))
+    touch(spark, f"{table}/_commits/{_COMMIT_PREFIX}{batch_id:012d}_s{slot}")
 
 
 def next_batch_id(spark: SparkSession, table: str) -> int:

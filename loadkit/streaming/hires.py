@@ -25,7 +25,8 @@ from pyspark.sql.types import (
 )
 
 from loadkit.operators import landing as L
-from loadkit.sources.snapshots import read_snapshot, read_snapshot_if_any, write_snapshot
+from loadkit.sources.snapshots import last_commit, read_snapshot_if_any, write_snapshot
+from loadkit.workspace import path_exists
 
 LANDED_LINES_SCHEMA = StructType(
     [
@@ -55,6 +56,7 @@ SNAPSHOT_SCHEMA = StructType(CURRENT_HIRES_SCHEMA.fields + [StructField("line_no
 SNAPSHOT_VALUES = [c for c in SNAPSHOT_SCHEMA.fieldNames() if c != "id"]
 
 BATCH = "batch_id"
+CHANGES = "changes"
 
 
 def read_landed_stream(
@@ -130,23 +132,35 @@ def merge_hires(
     checkpoint: str,
     available_now: bool = True,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep ``table`` holding the current hire per id, merging each batch of landed files.
 
     A record replaces every field of the stored row for its id, nulls included;
     landings apply in order of landed_at, file name and line, whatever order the
     files arrive in, so replays and late files give the same table.
+
+    By default every batch writes a new snapshot (merge on write). With
+    ``compact_every=k`` a batch only appends its records to ``<table>/changes``
+    (cost grows with the batch, not the table) and every ``k``-th batch folds the
+    changes into a new snapshot; ``read_current_hires`` merges the snapshot with
+    the changes not yet folded in (merge on read).
     """
     spark = lines.sparkSession
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         if prepare is not None:
             batch = prepare(batch)
-        base = read_snapshot_if_any(spark, table, SNAPSHOT_SCHEMA, before=batch_id)
         incoming = L.accepted_hires(batch).select(*SNAPSHOT_SCHEMA.fieldNames()).persist()
         try:
-            merged = L.merge_latest(base, incoming, ["id"], L.LANDING_ORDER, SNAPSHOT_VALUES)
-            write_snapshot(spark, table, batch_id, merged)
+            if compact_every is None:
+                base = read_snapshot_if_any(spark, table, SNAPSHOT_SCHEMA, before=batch_id)
+                merged = L.merge_latest(base, incoming, ["id"], L.LANDING_ORDER, SNAPSHOT_VALUES)
+                write_snapshot(spark, table, batch_id, merged)
+            else:
+                _write_batch_partition(incoming, f"{table}/{CHANGES}", batch_id)
+                if (batch_id + 1) % compact_every == 0:
+                    compact_hires(spark, table, through=batch_id)
         finally:
             incoming.unpersist()
 
@@ -154,6 +168,38 @@ def merge_hires(
     return _run(writer, available_now)
 
 
+def _changes_after(spark: SparkSession, table: str, after: int | None, through: int | None = None) -> DataFrame | None:
+    path = f"{table}/{CHANGES}"
+    if not path_exists(spark, path):
+        return None
+    changes = spark.read.parquet(path)
+    if after is not None:
+        changes = changes.where(F.col(BATCH) > after)
+    if through is not None:
+        changes = changes.where(F.col(BATCH) <= through)
+    return changes.select(*SNAPSHOT_SCHEMA.fieldNames())
+
+
+def compact_hires(spark: SparkSession, table: str, through: int) -> None:
+    """Fold the changes of batches up to ``through`` into a new snapshot of ``table``.
+
+    Replaying a compaction rebuilds the same snapshot from the previous one and the
+    same changes, so it is safe to repeat.
+    """
+    base = read_snapshot_if_any(spark, table, SNAPSHOT_SCHEMA, before=through)
+    changes = _changes_after(spark, table, last_commit(spark, table, before=through), through)
+    if changes is None:
+        return
+    merged = L.merge_latest(base, changes, ["id"], L.LANDING_ORDER, SNAPSHOT_VALUES)
+    write_snapshot(spark, table, through, merged)
+
+
 def read_current_hires(spark: SparkSession, table: str) -> DataFrame:
-    """The current hires table as of the newest committed batch."""
-    return read_snapshot(spark, table, SNAPSHOT_SCHEMA).select(*CURRENT_HIRES_SCHEMA.fieldNames())
+    """The current hires table: the newest snapshot with any later changes applied."""
+    base = read_snapshot_if_any(spark, table, SNAPSHOT_SCHEMA)
+    changes = _changes_after(spark, table, last_commit(spark, table))
+    if changes is None:
+        current = base if base is not None else spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    else:
+        current = L.merge_latest(base, changes, ["id"], L.LANDING_ORDER, SNAPSHOT_VALUES)
+    return current.select(*CURRENT_HIRES_SCHEMA.fieldNames())

@@ -5,6 +5,8 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from loadkit.operators import landing as L
@@ -49,17 +51,24 @@ def test_ingest_restarts_and_replays(spark, odd, scratch):
     assert spark_rows(SH.read_ingested(spark, quarantine)) == spark_rows(rejected)
 
 
-def test_merge_restarts_and_replays(spark, odd, scratch):
+@pytest.mark.parametrize("compact_every", [None, 3])
+def test_merge_restarts_and_replays(spark, odd, scratch, compact_every):
     lines, files = _landed_files(spark, odd)
     source, table, ckpt = (f"{scratch}/{x}" for x in ("src", "t", "ck"))
     half = len(files) // 2
+    want = spark_rows(L.upsert_hires(lines))
     # Later files arrive first: the merge must still apply landings in landing order.
     for wave, chunk in enumerate((files[half:], files[:half])):
         _stage(lines, chunk, source, wave)
-        SH.merge_hires(SH.read_landed_stream(spark, f"{source}/*", 1), table, ckpt)
+        SH.merge_hires(SH.read_landed_stream(spark, f"{source}/*", 1), table, ckpt, compact_every=compact_every)
     _forget_last_batch(ckpt)
-    SH.merge_hires(SH.read_landed_stream(spark, f"{source}/*", 1), table, ckpt)
-    assert spark_rows(SH.read_current_hires(spark, table)) == spark_rows(L.upsert_hires(lines))
+    SH.merge_hires(SH.read_landed_stream(spark, f"{source}/*", 1), table, ckpt, compact_every=compact_every)
+    assert spark_rows(SH.read_current_hires(spark, table)) == want
+    if compact_every is not None:
+        last = max(int(os.path.basename(p)) for p in glob.glob(f"{ckpt}/commits/[0-9]*"))
+        SH.compact_hires(spark, table, through=last)
+        SH.compact_hires(spark, table, through=last)
+        assert spark_rows(SH.read_current_hires(spark, table)) == want
 
 
 def test_running_word_counts(spark, odd, scratch):
