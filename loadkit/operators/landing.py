@@ -137,7 +137,8 @@ def counts_by_file(lines: DataFrame) -> DataFrame:
         "record", record_text(F.col("line"))
     )
     checked = _validate_hires(hire_lines).withColumn("_is_record", F.col("record") != "")
-    counted = checked.groupBy("file_name", "landed_at").agg(
+    counted = checked.groupBy("file_name").agg(
+        F.max("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("_is_record")).alias("records"),
         F.count_if(F.col("_is_record") & F.col("rejected")).alias("rejected"),
@@ -259,15 +260,16 @@ def landed_since(lines: DataFrame, after: _dt.datetime | Column) -> DataFrame:
 def repeated_files(lines: DataFrame) -> DataFrame:
     """Files whose content repeats an earlier file, with ``same_as`` the first such file.
 
-    Files are ordered by landed_at, then file_name; content is the sequence of line
-    values in line_no order, compared exactly. Each file is summarised by its line
-    count and two independent 64-bit sums of per-line hashes of (line_no, line),
-    so no file is ever gathered into one row. Files with equal summaries are then
+    Files are ordered by landed_at (the latest of their lines), then file_name;
+    content is the sequence of line values in line_no order, compared exactly. Each
+    file is summarised by its line count and two independent 64-bit sums of per-line
+    hashes of (line_no, line), so no file is ever gathered into one row. Files with equal summaries are then
     checked line by line against the group's first file with a join on line_no.
     """
     h1 = F.xxhash64(F.col("line_no"), F.col("line"))
     h2 = F.xxhash64(F.col("line"), F.col("line_no"), F.lit("second"))
-    summaries = lines.groupBy("file_name", "landed_at").agg(
+    summaries = lines.groupBy("file_name").agg(
+        F.max("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("_lines"),
         F.sum(h1.cast("decimal(38,0)")).alias("_h1"),
         F.sum(h2.cast("decimal(38,0)")).alias("_h2"),

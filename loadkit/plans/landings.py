@@ -184,8 +184,9 @@ def duplicate_landed_files(spark: SparkSession, tables: str) -> DataFrame:
 # compare the job with it.
 DUPLICATE_LANDED_FILES_SQL = """
 WITH contents AS (
-  SELECT file_name, landed_at, count(*) AS lines, string_agg(line, chr(10) ORDER BY line_no) AS content
-  FROM landed_lines GROUP BY file_name, landed_at
+  SELECT file_name, max(landed_at) AS landed_at, count(*) AS lines,
+         string_agg(line, chr(10) ORDER BY line_no) AS content
+  FROM landed_lines GROUP BY file_name
 ), ranked AS (
   SELECT file_name, first_value(file_name) OVER (
            PARTITION BY lines, content ORDER BY landed_at, file_name) AS same_as

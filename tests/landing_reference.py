@@ -129,7 +129,7 @@ def counts_by_file(lines):
         if target != HIRES:
             continue
         s = stats[file_name]
-        s[0] = landed_at
+        s[0] = landed_at if s[0] is None else max(s[0], landed_at)
         s[1] += 1
         if record(line) != "":
             s[2] += 1
