@@ -110,6 +110,8 @@ def test_catalog_overwrite_replaces_rows(spark, sf001, scratch):
 def test_load_tables_from_csv(spark, scratch):
     spark.sql("DROP DATABASE IF EXISTS loadkit_load CASCADE")
     ensure_catalog_database(spark, "loadkit_load", f"{scratch}/db")
+    # Made-up landed files: CRLF line ends, a quoted comma, an empty line, no final
+    # line end, and a department file with too many and too few fields.
     os.makedirs(f"{scratch}/in/jobs")
     with open(f"{scratch}/in/jobs/jobs.csv", "wb") as f:
         f.write(b"1,Clerk\r\n2,\"Lead, Data\"\r\n\r\n3,Analyst")
