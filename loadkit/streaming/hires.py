@@ -121,9 +121,29 @@ def ingest_hires(
     return _run(writer, available_now)
 
 
-def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    """Rows written by ``ingest_hires`` (without the batch partition column)."""
-    return spark.read.parquet(table).drop(BATCH)
+ACCEPTED_SCHEMA = StructType(
+    [StructField("file_name", StringType()), StructField("line_no", IntegerType())]
+    + [f for f in CURRENT_HIRES_SCHEMA.fields if f.name in L.HIRE_COLUMNS]
+)
+QUARANTINE_SCHEMA = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("line_no", IntegerType()),
+        StructField("line", StringType()),
+        StructField("reason", StringType()),
+    ]
+)
+
+
+def read_ingested(spark: SparkSession, table: str, schema: StructType = ACCEPTED_SCHEMA) -> DataFrame:
+    """Rows written by ``ingest_hires`` (without the batch partition column).
+
+    A table no batch has written to yet reads as empty. Pass ``QUARANTINE_SCHEMA``
+    for the quarantine table.
+    """
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(table).select(*schema.fieldNames())
 
 
 def merge_hires(

@@ -48,7 +48,8 @@ def test_ingest_restarts_and_replays(spark, odd, scratch):
     want = L.accepted_hires(lines).drop("landed_at")
     assert spark_rows(SH.read_ingested(spark, table)) == spark_rows(want)
     rejected = L.quarantine(lines).where("rejected").select("file_name", "line_no", "line", "reason")
-    assert spark_rows(SH.read_ingested(spark, quarantine)) == spark_rows(rejected)
+    assert spark_rows(SH.read_ingested(spark, quarantine, SH.QUARANTINE_SCHEMA)) == spark_rows(rejected)
+    assert SH.read_ingested(spark, f"{scratch}/never_written").count() == 0
 
 
 @pytest.mark.parametrize("compact_every", [None, 3])
