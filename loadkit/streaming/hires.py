@@ -95,6 +95,7 @@ def ingest_hires(
     checkpoint: str,
     available_now: bool = True,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
+    log_table: str | None = None,
 ) -> StreamingQuery:
     """Append accepted hire rows to ``table`` and rejected records to ``quarantine_table``.
 
@@ -102,7 +103,9 @@ def ingest_hires(
     partition overwrite, so a replayed batch rewrites the same partition. With
     ``available_now`` the job processes every file present and stops. ``prepare``
     turns each micro-batch into landed lines first (for example
-    ``loadkit.sources.landing.number_landed_lines`` for raw CSV files).
+    ``loadkit.sources.landing.number_landed_lines`` for raw CSV files). With
+    ``log_table`` each batch also records its files, records, loaded and rejected
+    counts there (one row per batch, replaced on replay).
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -114,6 +117,14 @@ def ingest_hires(
             rejected = parsed.where(F.col("rejected")).select("file_name", "line_no", "line", "reason")
             _write_batch_partition(accepted, table, batch_id)
             _write_batch_partition(rejected, quarantine_table, batch_id)
+            if log_table is not None:
+                counts = parsed.agg(
+                    F.count_distinct("file_name").alias("files"),
+                    F.count(F.lit(1)).alias("records"),
+                    F.count_if(~F.col("rejected")).alias("loaded"),
+                    F.count_if(F.col("rejected")).alias("rejected"),
+                )
+                _write_batch_partition(counts, log_table, batch_id)
         finally:
             parsed.unpersist()
 

@@ -38,13 +38,16 @@ def _forget_last_batch(checkpoint):
 
 def test_ingest_restarts_and_replays(spark, odd, scratch):
     lines, files = _landed_files(spark, odd)
-    source, table, quarantine, ckpt = (f"{scratch}/{x}" for x in ("src", "t", "q", "ck"))
+    source, table, quarantine, ckpt, log = (f"{scratch}/{x}" for x in ("src", "t", "q", "ck", "log"))
     half = len(files) // 2
     for wave, chunk in enumerate((files[:half], files[half:])):
         _stage(lines, chunk, source, wave)
-        SH.ingest_hires(SH.read_landed_stream(spark, f"{source}/*", 2), table, quarantine, ckpt)
+        SH.ingest_hires(SH.read_landed_stream(spark, f"{source}/*", 2), table, quarantine, ckpt, log_table=log)
     _forget_last_batch(ckpt)
-    SH.ingest_hires(SH.read_landed_stream(spark, f"{source}/*", 2), table, quarantine, ckpt)
+    SH.ingest_hires(SH.read_landed_stream(spark, f"{source}/*", 2), table, quarantine, ckpt, log_table=log)
+    totals = spark.read.parquet(log).agg(F.sum("records"), F.sum("loaded"), F.sum("rejected")).first()
+    per_file = L.counts_by_file(lines).agg(F.sum("records"), F.sum("loaded"), F.sum("rejected")).first()
+    assert tuple(totals) == tuple(per_file)
     want = L.accepted_hires(lines).drop("landed_at")
     assert spark_rows(SH.read_ingested(spark, table)) == spark_rows(want)
     rejected = L.quarantine(lines).where("rejected").select("file_name", "line_no", "line", "reason")
