@@ -7,6 +7,8 @@ load makes, and schema inference or previews are never counted.
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -65,6 +67,8 @@ def load_tables(
     jdbc_url: str | None = None,
     properties: Mapping[str, str] | None = None,
     read_options: Mapping[str, str] | None = None,
+    history: str | None = None,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Replace each manifest table with its CSV files; report rows read and written.
 
@@ -73,6 +77,10 @@ def load_tables(
     before any table is touched. Tables are then replaced one by one in load order;
     a rerun replaces them all again, so a load stopped part way is repaired by
     running it again. ``rows_written`` is counted from the table after the write.
+
+    With ``history`` the result is also kept there, one partition per ``load_id``
+    (a new id by default; rerunning with the same id replaces that load's rows), with
+    the time the load finished.
     """
     ordered = sorted(entries, key=lambda e: e.load_order)
     staged = []
@@ -87,4 +95,14 @@ def load_tables(
         rows_read = int(obs.get["rows"])
         rows_written = read_table(spark, table, jdbc_url, properties).count()
         results.append((e.table_name, rows_read, rows_written))
-    return spark.createDataFrame(results, LOAD_RESULT_SCHEMA)
+    result = spark.createDataFrame(results, LOAD_RESULT_SCHEMA)
+    if history is not None:
+        (
+            result.withColumn("loaded_at", F.lit(_dt.datetime.now(_dt.timezone.utc)).cast("timestamp"))
+            .withColumn("load_id", F.lit(load_id or uuid.uuid4().hex))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("load_id")
+            .parquet(history)
+        )
+    return result

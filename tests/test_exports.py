@@ -129,6 +129,12 @@ def test_load_tables_from_csv(spark, scratch):
     assert sorted(jobs.collect()) == [(1, "Clerk"), (2, "Lead, Data"), (3, "Analyst")]
     again = {r.table_name: r.rows_written for r in load_tables(spark, entries).collect()}
     assert again == {"jobs": 3, "departments": 2}
+    for load_id in ("a", "b", "b"):
+        load_tables(spark, entries, history=f"{scratch}/history", load_id=load_id)
+    logged = spark.read.parquet(f"{scratch}/history")
+    assert sorted((r.load_id, r.table_name, r.rows_read) for r in logged.collect()) == [
+        ("a", "departments", 2), ("a", "jobs", 3), ("b", "departments", 2), ("b", "jobs", 3)
+    ]
     with pytest.raises(Exception):
         load_tables(spark, [ManifestEntry("x", 1, ["a"], "loadkit_load", [f"{scratch}/missing"])])
 
