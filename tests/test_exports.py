@@ -154,3 +154,22 @@ def test_single_export_in_order(spark, sf001, scratch):
     with open(_data_files(folder)[0], encoding="utf-8") as f:
         ids = [int(line.split(",", 1)[0]) for line in f.read().splitlines()]
     assert ids == sorted(r.id for r in jobs.collect())
+
+
+def test_load_resolves_inputs_before_writing(spark, scratch):
+    """A missing input fails the load before any table is replaced."""
+    spark.sql("DROP DATABASE IF EXISTS loadkit_resolve CASCADE")
+    ensure_catalog_database(spark, "loadkit_resolve", f"{scratch}/db")
+    # Made-up landed file for the one table that exists.
+    os.makedirs(f"{scratch}/in/jobs")
+    with open(f"{scratch}/in/jobs/jobs.csv", "wb") as f:
+        f.write(b"1,Clerk\n2,Analyst\n")
+    jobs = ManifestEntry("jobs", 1, ["id", "job"], "loadkit_resolve", [f"{scratch}/in/jobs"])
+    load_tables(spark, [jobs])
+    before = spark_rows(read_table(spark, "loadkit_resolve.jobs"))
+    with open(f"{scratch}/in/jobs/jobs.csv", "wb") as f:
+        f.write(b"9,Changed\n")
+    missing = ManifestEntry("departments", 2, ["id", "department"], "loadkit_resolve", [f"{scratch}/none"])
+    with pytest.raises(Exception):
+        load_tables(spark, [jobs, missing])
+    assert spark_rows(read_table(spark, "loadkit_resolve.jobs")) == before
