@@ -15,8 +15,8 @@ import zlib
 from bisect import bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
+from struct import pack
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +28,13 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a task remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 #: Places written into one row of the plan before it is spread over the cluster.
 _PLAN_ROW = 100_000
 
 
 class WordTokenizer:
-    """Ids of texts for a vocabulary that never joins characters across white space.
+    """Ids of texts for a vocabulary in lower case that never joins characters across white space.
 
     Most words of a corpus are repeats, so ids are looked up word by word and only new words
     go through the tokenizer.
@@ -46,21 +46,37 @@ class WordTokenizer:
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*split) - self._known.keys()
-        if len(self._known) + len(new) > REMEMBERED_WORDS:
+        """The ids of each text, as little-endian unsigned 32-bit integers."""
+        split = [_fold(text).replace("\n", " ").split(" ") for text in texts]
+        if len(self._known) > REMEMBERED_WORDS:
             self._known = {}
-            new = set().union(*split)
-        new = list(new)
-        ids = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self._known.update((word, np.array(i.ids, "<u4").tobytes()) for word, i in zip(new, ids, strict=True))
+        # A full stop or comma after a letter is a token of its own, so "word," needs only "word".
+        new = {w for w in set().union(*split) if w not in self._known}
+        closed = {w for w in new if w[-1:] in {".", ","} and w[-2:-1].lower().isalpha()}
+        self._learn({w[:-1] for w in closed} | (new - closed) | {".", ","})
+        self._known.update((w, self._known[w[:-1]] + self._known[w[-1]]) for w in closed)
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
+    def _learn(self, words: set[str]) -> None:
+        ordered = [word for word in words if word not in self._known]
+        found = self._tokenizer.encode_batch_fast(ordered, add_special_tokens=False)
+        for word, encoding in zip(ordered, found, strict=True):
+            ids = encoding.ids
+            self._known[word] = pack(f"<{len(ids)}I", *ids)
+
+
+def _fold(text: str) -> str:
+    """Lower case, as the tokenizer makes it, where that can't change what a text says.
+
+    A capital sigma has two lower-case forms, and marks such as ``<|endoftext|>`` are read before
+    letters are lowered; texts with either are left to the tokenizer.
+    """
+    return text if "\u03a3" in text or "<|" in text else text.lower()
+
 
 def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: str, capacity: int) -> Iterator[pa.RecordBatch]:
     tokenizer = WordTokenizer(vocabulary)
-    end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+    end = pack("<I", END_OF_DOCUMENT)
     for batch in batches:
         for low in range(0, batch.num_rows, 200):
             part = batch.slice(low, 200)

@@ -50,6 +50,7 @@ def test_documents_round_trip(spark, sf0001):
 
 def test_odd_rows(make_docs):
     texts = [(1, None), (2, ""), (3, "Tab\tand\r\nline \x1c\x85 é ́x <|endoftext|> don't 123"), (4, "same"), (4, "same")]
+    texts += [(7, "ΟΔΟΣ, Straße. ÉCOLE.. <|ENDOFTEXT|> A., 5, x.y, İ. ."), (8, "ÉCOLE, Été. ABC.DEF")]
     texts += [(None, "no id"), (5, "word " * 9000), (6, "x" * 20_000)]
     rows = packing.pack_documents(make_docs(texts).withColumnRenamed("lang", "length"), packing.read_vocabulary()).collect()
     assert {(r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in rows} == expected_pieces(texts, 4096)
