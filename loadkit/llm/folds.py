@@ -12,15 +12,21 @@ def held_out(folds: int, fold: int, doc_id: Column | str = "doc_id") -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds == fold
 
 
-def sample_per_label(rows: DataFrame, label: str, most: int) -> DataFrame:
+def labels_by_id(labels: DataFrame, label: str) -> DataFrame:
+    """``(doc_id, label)`` with one row per id: the larger of repeated labels, without nulls."""
+    known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
+    return known.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+
+
+def sample_per_label(rows: DataFrame, label: str, most: int, key: str = "text") -> DataFrame:
     """About ``most`` rows of each label, or all rows of a label that has fewer.
 
-    Rows are chosen by a hash of their text, so the choice is the same on every run and no
-    row moves between tasks. Repeated texts are chosen together.
+    Rows are chosen by a hash of ``key``, so the choice is the same on every run and no row
+    moves between tasks. Rows with equal keys are chosen together.
     """
     counts = {row[0]: row[1] for row in rows.groupBy(label).count().collect()}
     if not counts:
         return rows
     shares = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, most / n))])
-    draw = F.pmod(F.xxhash64("text", F.lit(17)), F.lit(1 << 20)) / (1 << 20)
+    draw = F.pmod(F.xxhash64(key, F.lit(17)), F.lit(1 << 20)) / (1 << 20)
     return rows.where(draw < shares[F.col(label)])

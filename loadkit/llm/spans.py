@@ -16,12 +16,14 @@ SPANS = "array<struct<start:int,end:int,match:string>>"
 KINDS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
 
-def find_spans(text: Column, pattern: str) -> Column:
+def find_spans(text: Column, pattern: str, gate: str | None = None) -> Column:
     """All leftmost, non-overlapping matches of a regular expression in ``text``, in order.
 
     Matches are set between two control characters and the text is split there; lengths of
     the pieces give the positions. Those two characters in the text itself count as others
-    of their kind, so patterns must not depend on them. A null text has no spans.
+    of their kind, so patterns must not depend on them. A null text has no spans. Texts that
+    don't match ``gate`` (by default the pattern) are passed over; a stricter gate saves time
+    when shorter matches are of no use.
     """
     plain = F.translate(text, _OPEN + _CLOSE, "\x03\x03")
     pieces = F.split(F.regexp_replace(plain, f"({pattern})", f"{_OPEN}$1{_CLOSE}"), _OPEN)
@@ -39,7 +41,7 @@ def find_spans(text: Column, pattern: str) -> Column:
         F.length(pieces[0]).alias("at"), F.expr(f"cast(array() as {SPANS})").alias("found")
     )
     found = F.aggregate(F.slice(pieces, 2, F.size(pieces) - 1), start, add, lambda s: s["found"])
-    return F.when(text.rlike(pattern), found).otherwise(F.expr(f"cast(array() as {SPANS})"))
+    return F.when(text.rlike(gate or pattern), found).otherwise(F.expr(f"cast(array() as {SPANS})"))
 
 
 def labelled(kinds: dict[str, Column]) -> Column:
