@@ -121,6 +121,21 @@ def span_hashes(codes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.n
         return mix((sums[ends] - sums[begins]) * down[begins] + (ends - begins).astype(np.uint64))
 
 
+def gram_hashes(codes: np.ndarray, size: int) -> np.ndarray:
+    """64-bit hash of every string of ``size`` characters in ``codes``."""
+    if len(codes) < size:
+        return np.zeros(0, np.uint64)
+    up, down = _powers(1 << max(20, int(len(codes)).bit_length()))
+    with np.errstate(over="ignore"):
+        sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum((codes + np.uint64(1)) * up[: len(codes)], out=sums[1:])
+        hashes = sums[size:] - sums[:-size]
+        hashes *= down[: len(hashes)]
+        hashes ^= hashes >> np.uint64(32)
+        hashes *= np.uint64(0xD6E8FEB86659FD93)
+        return hashes
+
+
 def pair_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Hash of ordered pairs of hashes."""
     with np.errstate(over="ignore"):

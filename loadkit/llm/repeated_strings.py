@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadkit.llm import bitmap
-from loadkit.llm.arrays import CHUNK_CHARS, mix, span_hashes
+from loadkit.llm.arrays import CHUNK_CHARS, gram_hashes, mix, span_hashes
 from loadkit.llm.tables import materialize, read_table
 
 LENGTH = 200
@@ -59,12 +59,11 @@ def _runs(data: bytes, starts: np.ndarray) -> dict[str, np.ndarray]:
     codes = np.frombuffer(data, np.uint8).astype(np.uint32)
     if len(codes) < LENGTH:
         codes, starts = np.zeros(LENGTH, np.uint32), np.zeros(1, np.int64)
-    places = np.arange(len(codes) - ANCHOR_LENGTH + 1)
-    hashes = span_hashes(codes, places, places + ANCHOR_LENGTH)
+    hashes = gram_hashes(codes, ANCHOR_LENGTH)
     # The last seven bits hold the place, counted up in one pass and down in the other. Both
     # passes find the same place unless the least hash occurs twice.
-    place = places.astype(np.uint64) & np.uint64(127)
-    hashes = hashes & ~np.uint64(127)
+    place = np.arange(len(hashes), dtype=np.uint64) & np.uint64(127)
+    hashes &= ~np.uint64(127)
     up, down = _least(hashes | place), _least(hashes | (np.uint64(127) - place))
     recurs = (up & np.uint64(127)) + (down & np.uint64(127)) != 127
     anchors = up & ~np.uint64(127)
@@ -125,12 +124,13 @@ def _select_runs(
 
 def suffix_array(data: bytes, depth: int = LENGTH) -> list[int]:
     """The suffixes of ``data`` in the order of their first ``depth`` bytes, by two-stage sorting."""
-    size = len(data)
-    smaller = bytearray(size)  # whether a suffix is smaller than its successor
-    for i in range(size - 2, -1, -1):
-        smaller[i] = data[i] < data[i + 1] or (data[i] == data[i + 1] and smaller[i + 1])
-    direct = sorted((i for i in range(size) if smaller[i]), key=lambda i: data[i : i + depth])
-    counts = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
+    size, codes = len(data), np.frombuffer(data, np.uint8)
+    # A suffix is smaller than its successor if the next byte that differs from its first is larger.
+    changes = np.flatnonzero(codes[1:] != codes[:-1])
+    rises = np.append(codes[1:][changes] > codes[:-1][changes], False)
+    smaller = rises[np.searchsorted(changes, np.arange(size))].tolist()
+    direct = sorted(np.flatnonzero(smaller).tolist(), key=lambda i: data[i : i + depth])
+    counts = np.bincount(codes, minlength=256)
     heads = (np.cumsum(counts) - counts).tolist()
     tails = np.cumsum(counts).tolist()
     order = [-1] * size
@@ -182,15 +182,14 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A hash for every stretch of each run."""
     for batch in batches:
         for row, (data, n) in enumerate(zip(batch.column("bytes").to_pylist(), batch.column("n").to_pylist(), strict=True)):
-            places = np.arange(n)
-            hashes = span_hashes(np.frombuffer(data, np.uint8).astype(np.uint32), places, places + LENGTH)
+            hashes = gram_hashes(np.frombuffer(data, np.uint8).astype(np.uint32), LENGTH)
             rows = pa.array(np.full(n, row))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(hashes.view(np.int64)),
                     batch.column("doc_id").take(rows),
                     batch.column("content").take(rows),
-                    pa.array(places + batch.column("start")[row].as_py()),
+                    pa.array(np.arange(n) + batch.column("start")[row].as_py()),
                 ],
                 names=["stretch", "doc_id", "content", "start"],
             )
