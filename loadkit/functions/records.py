@@ -2,10 +2,10 @@
 
 A landed line becomes a record once one trailing carriage return is removed; empty
 records are skipped by callers. Fields are separated by commas. A field that starts
-with a double quote runs to the next double quote that is followed by a comma or the
-end of the record, and loses its quotes, so a quoted comma stays in the value. A
-field that starts with a quote that never closes that way marks the record as
-having an unclosed quote. Everything is done with Java regular expressions inside
+with a double quote ends at the next double quote, which must be followed by a comma or
+the end of the record; it loses its quotes, so a quoted comma stays in the value. A
+field that starts with a quote and doesn't end that way marks the record as having an
+unclosed quote. Everything is done with Java regular expressions inside
 the JVM, so parsing stays in whole-stage generated code.
 """
 
@@ -15,9 +15,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field, starting at the record's start or just after a comma: a quoted run
-# ending at a quote that precedes a comma or the end, else any text up to the
+# without inner quotes that ends before a comma or the end, else any text up to the
 # next comma.
-FIELD_PATTERN = r'(?<=^|,)("(?s:.*?)"(?=,|\z)|[^,]*)'
+FIELD_PATTERN = r'(?<=^|,)("[^"]*"(?=,|\z)|[^,]*)'
 
 # Texts accepted as integers (an optional sign and ASCII digits) and as UTC
 # instants of the form YYYY-MM-DDTHH:MM:SSZ.
@@ -37,7 +37,7 @@ def csv_fields(record: Column) -> Column:
 
 
 def _is_quoted(raw: Column) -> Column:
-    return raw.startswith('"') & (F.length(raw) >= 2) & raw.endswith('"')
+    return raw.rlike(r'\A"[^"]*"\z')
 
 
 def field_value(raw: Column) -> Column:

@@ -22,7 +22,7 @@ def line_words(line: Column) -> Column:
     empty word. A non-empty line of only spaces gives no words (an empty array).
     Case, punctuation, tabs and other spaces stay part of the word.
     """
-    stripped = F.regexp_replace(line, r" +\z", "")
+    stripped = F.rtrim(line)
     only_spaces = (line != F.lit("")) & (stripped == F.lit(""))
     return F.when(only_spaces, F.array().cast("array<string>")).otherwise(
         F.split(stripped, " ", -1)

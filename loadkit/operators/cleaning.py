@@ -57,9 +57,9 @@ def strip_non_printable(
 def escape_null_literal(df: DataFrame, database: str) -> DataFrame:
     """For a netezza load, turn the exact string ``null`` into ``null `` in string columns.
 
-    For any other database the input is returned unchanged.
+    For any other database name, also one that differs only in case, the input is returned unchanged.
     """
-    if database.lower() != NETEZZA:
+    if database != NETEZZA:
         return df
     targets = _string_columns(df, None)
     return _project(df, lambda f, c: null_literal_escaped(c) if f.name in targets else None)
@@ -71,7 +71,7 @@ def clean_strings(df: DataFrame, database: str) -> DataFrame:
     Both steps share one projection. Cleaning twice equals cleaning once.
     """
     targets = _string_columns(df, None)
-    escape = database.lower() == NETEZZA
+    escape = database == NETEZZA
 
     def rewrite(f, c):
         if f.name not in targets:

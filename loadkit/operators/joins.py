@@ -1,4 +1,4 @@
-"""Joins against reference tables with a checked broadcast."""
+"""Joins against reference tables."""
 
 from __future__ import annotations
 
@@ -10,24 +10,6 @@ from pyspark.sql import functions as F
 
 from loadkit.operators.cleaning import quoted
 
-# Broadcast a reference side only when it has at most this many rows; larger
-# sides go through a shuffle join (where adaptive execution can split skew).
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when a count proves ``df`` has at most ``max_rows`` rows (it stops counting past the bound)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if a count proves it has at most ``max_rows`` rows.
-
-    The count is one cheap job over the (small) side; beyond the bound the frame is
-    returned unmarked and Spark plans a shuffle join.
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
 
 @dataclass(frozen=True)
 class Reference:
@@ -43,13 +25,13 @@ def flag_orphans(
     facts: DataFrame,
     references: Sequence[Reference],
     keep: str = "orphans",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add a boolean per reference: the fact's key is non-null and absent from the reference.
 
     Each reference's distinct keys are joined on with a left outer join, so fact rows
     (repeats included) are neither lost nor multiplied. With ``keep="orphans"`` only
     rows with at least one true flag are returned; ``keep="all"`` returns every row.
+    Spark picks each join from the sizes it measures, and broadcasts small references.
     """
     out = facts
     flags = []
@@ -61,7 +43,6 @@ def flag_orphans(
             .distinct()
             .withColumn(marker, F.lit(True))
         )
-        keys = bounded_broadcast(keys, max_broadcast_rows)
         out = out.join(keys, out[quoted(ref.column)] == keys[f"__ref_{i}_key"], "left")
         flag = F.col(quoted(ref.column)).isNotNull() & F.col(marker).isNull()
         out = out.withColumn(ref.flag, flag).drop(f"__ref_{i}_key", marker)

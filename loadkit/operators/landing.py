@@ -25,8 +25,8 @@ from loadkit.functions.records import (
     parse_utc_instant,
     record_text,
 )
-from loadkit.operators.joins import bounded_broadcast, fits_broadcast
 from loadkit.operators.partitioning import evaluate_once
+from loadkit.workspace import new_folder
 
 HIRES = "hired_employees"
 DIMENSIONS = ("jobs", "departments")
@@ -182,18 +182,15 @@ def merge_latest(
     """Apply ``incoming`` rows to ``base`` (both with ``key + values`` columns): per key the
     row greatest in ``order`` wins.
 
-    When ``incoming`` is proven small enough to broadcast (a count; cache it first),
-    stored rows of keys it does not touch go straight from the scan to the output
-    through a broadcast anti join and only the touched keys are aggregated;
-    otherwise everything is aggregated together. Both give the same rows. A
-    ``base`` of None (nothing stored yet) merges ``incoming`` alone.
+    Only the stored rows of keys that ``incoming`` touches are aggregated; all others go
+    straight from the scan to the output. Persist and count ``incoming`` first: Spark then
+    knows its size and broadcasts its keys if they are few. A ``base`` of None (nothing
+    stored yet) merges ``incoming`` alone.
     """
     columns = [*key, *[v for v in values if v not in key]]
     if base is None:
         return latest_per_key(incoming, key, order, values).select(*columns)
-    if not fits_broadcast(incoming):
-        return latest_per_key(base.unionByName(incoming), key, order, values).select(*columns)
-    touched = F.broadcast(incoming.select(*key).distinct())
+    touched = incoming.select(*key).distinct()
     untouched = base.join(touched, list(key), "left_anti").select(*columns)
     stored = base.join(touched, list(key), "left_semi")
     changed = latest_per_key(stored.unionByName(incoming), key, order, values)
@@ -257,47 +254,41 @@ def landed_since(lines: DataFrame, after: _dt.datetime | Column) -> DataFrame:
     )
 
 
+def number_in_order(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``place``: each line's position within its file, from 0, by line_no.
+
+    Lines are sorted over all tasks by file and line number, so a huge file spans several
+    tasks. A line's place is its row in its task's part of the file plus the file's rows in
+    earlier tasks. The sorted rows are written once to the shared folder, which fixes them.
+    """
+    spark = lines.sparkSession
+    rows = lines.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
+    path = new_folder(spark, "ordered-lines")
+    rows.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    ordered = spark.read.parquet(path).withColumn("_part", F.shiftright("_row", 33))
+    parts = ordered.groupBy("file_name", "_part").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    before = F.expr("coalesce(sum(_n) over (partition by file_name order by _part) - _n, 0)")
+    parts = parts.withColumn("_before", before).drop("_n")
+    place = F.col("_row") - F.col("_first") + F.col("_before")
+    return ordered.join(parts, ["file_name", "_part"]).select(*lines.columns, place.alias("place"))
+
+
 def repeated_files(lines: DataFrame) -> DataFrame:
     """Files whose content repeats an earlier file, with ``same_as`` the first such file.
 
-    Files are ordered by landed_at (the latest of their lines), then file_name;
-    content is the sequence of line values in line_no order, compared exactly. Each
-    file is summarised by its line count and two independent 64-bit sums of per-line
-    hashes of (line_no, line), so no file is ever gathered into one row. Files with equal summaries are then
-    checked line by line against the group's first file with a join on line_no.
+    Files are ordered by landed_at (the latest of their lines), then file_name; content is
+    the sequence of line values in line_no order, whatever the numbers are. Each file is
+    summarised by its line count and two independent sums of 64-bit hashes of place and
+    line, so no file is gathered into one row; files are equal when all three agree.
     """
-    h1 = F.xxhash64(F.col("line_no"), F.col("line"))
-    h2 = F.xxhash64(F.col("line"), F.col("line_no"), F.lit("second"))
-    summaries = lines.groupBy("file_name").agg(
+    placed = number_in_order(lines.select("file_name", "line_no", "line", "landed_at"))
+    summaries = placed.groupBy("file_name").agg(
         F.max("landed_at").alias("landed_at"),
-        F.count(F.lit(1)).alias("_lines"),
-        F.sum(h1.cast("decimal(38,0)")).alias("_h1"),
-        F.sum(h2.cast("decimal(38,0)")).alias("_h2"),
-    )
-    group_key = ["_lines", "_h1", "_h2"]
-    firsts = summaries.groupBy(*group_key).agg(
-        F.min(F.struct("landed_at", "file_name")).alias("_first"),
-        F.count(F.lit(1)).alias("_files"),
-    ).where(F.col("_files") > 1)
-    candidates = summaries.join(firsts, group_key).select(
-        "file_name",
-        F.col("_first.file_name").alias("same_as"),
-        F.col("_lines"),
-    ).where(F.col("file_name") != F.col("same_as"))
-    # One row per repeated file: broadcast when a count proves it small, so a very
-    # large file's lines are never gathered on one task by a join on its name.
-    candidates = bounded_broadcast(candidates)
-    mine = lines.select("file_name", "line_no", "line")
-    # Only the first files of repeated groups are compared against, so only their
-    # lines enter the line-by-line join.
-    firsts_only = candidates.select("same_as").distinct()
-    theirs = lines.select(
-        F.col("file_name").alias("same_as"), "line_no", F.col("line").alias("_their_line")
-    ).join(firsts_only, "same_as", "left_semi")
-    checked = (
-        candidates.join(mine, "file_name")
-        .join(theirs, ["same_as", "line_no"], "left")
-        .groupBy("file_name", "same_as", "_lines")
-        .agg(F.count_if(F.col("line") == F.col("_their_line")).alias("_equal"))
+        F.count("*").alias("_lines"),
+        F.sum(F.xxhash64("place", "line").cast("decimal(38,0)")).alias("_h1"),
+        F.sum(F.xxhash64("line", "place", F.lit("second")).cast("decimal(38,0)")).alias("_h2"),
     )
-    return checked.where(F.col("_equal") == F.col("_lines")).select("file_name", "same_as")
+    content = ["_lines", "_h1", "_h2"]
+    firsts = summaries.groupBy(*content).agg(F.min(F.struct("landed_at", "file_name")).alias("_first"))
+    files = summaries.join(firsts, content).select("file_name", F.col("_first.file_name").alias("same_as"))
+    return files.where("file_name <> same_as")

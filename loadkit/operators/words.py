@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from loadkit.functions.text import line_words, text_lines
 
-# Counters kept per partition by the frequent-words summary. The estimate of any
-# word's count is low by at most N / (counters + 1), N the number of tokens, so
-# 2,000 counters bound the error by 0.05% of N.
-DEFAULT_COUNTERS = 2000
+# Words tracked by each frequent-items sketch. The error of a count falls with this number
+# and stays well below 0.1% of all tokens at 10,000.
+DEFAULT_COUNTERS = 10_000
 
 
 def split_text_lines(df: DataFrame, text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
@@ -84,45 +82,19 @@ def approx_distinct_words(tokens: DataFrame, lg_config_k: int = 14, word_col: st
 _SUMMARY_SCHEMA = StructType([StructField("word", StringType()), StructField("count", LongType())])
 
 
-def _frequent_words_summary(counters: int, reserve: int):
-    """Misra-Gries summary of one partition's words, fed by Arrow batches.
-
-    Each batch is counted with pandas; when more than ``4 * counters`` words are
-    held, every count is lowered by the ``(counters + 1)``-th largest and words at
-    zero are dropped, except the ``reserve`` largest of them, kept at zero so a
-    report can always list enough words. A word's count is then low by at most
-    (tokens in the partition) / (counters + 1), and memory stays bounded however
-    many words pass.
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["word"].value_counts()
-            held = held.add(counts, fill_value=0).astype("int64")
-            if len(held) > 4 * counters:
-                cut = held.nlargest(counters + 1).iloc[-1]
-                lowered = held - cut
-                kept = lowered[lowered > 0]
-                spare = held[lowered <= 0].nlargest(reserve)
-                held = pd.concat([kept, spare * 0])
-        if len(held):
-            yield pd.DataFrame({"word": held.index.astype(object), "count": held.values})
-
-    return summarise
-
-
 def approx_top_words(
     tokens: DataFrame, k: int = 10, counters: int = DEFAULT_COUNTERS, word_col: str = "word"
 ) -> DataFrame:
-    """Estimated top ``k`` words with ``est_n``, from mergeable frequent-item summaries.
+    """Estimated top ``k`` words with ``est_n``, from mergeable frequent-item sketches.
 
-    Every partition sends at most ``4 * counters`` (word, count) pairs to the shuffle,
-    whatever the vocabulary, and the merged estimates are low by at most
-    N / (counters + 1) for N tokens.
+    Each task tracks at most ``counters`` words, whatever the vocabulary, so the shuffle holds
+    one bounded sketch per task. The sketch names only words that it can tell from the rest;
+    if those are fewer than ``k``, counts lie too close together and all words are counted.
     """
-    summaries = tokens.select(F.col(word_col).alias("word")).mapInPandas(
-        _frequent_words_summary(counters, k), _SUMMARY_SCHEMA
-    )
-    merged = summaries.groupBy("word").agg(F.sum("count").alias("est_n"))
-    return merged.orderBy(F.col("est_n").desc(), F.col("word").asc()).limit(k)
+    words = tokens.select(F.col(word_col).alias("word"))
+    top = F.call_function("approx_top_k", F.col("word"), F.lit(k), F.lit(counters))
+    found = words.agg(top.alias("top")).select(F.inline("top")).toDF("word", "est_n").collect()
+    if len(found) < k:
+        return top_words(word_count(words), k).withColumnRenamed("n", "est_n")
+    ranked = sorted(found, key=lambda row: (-row.est_n, row.word))
+    return tokens.sparkSession.createDataFrame(ranked, "word string, est_n long")

@@ -62,7 +62,8 @@ def instant_literal(ts: _dt.datetime) -> Column:
 
 def utc_date(c: Column) -> Column:
     """The UTC calendar date of an instant, computed from epoch microseconds."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(MICROS_PER_DAY)).cast("int"))
+    micros, day = F.unix_micros(c), F.lit(MICROS_PER_DAY)
+    return F.date_from_unix_date(F.call_function("div", micros - F.pmod(micros, day), day).cast("int"))
 
 
 def hires(spark: SparkSession, tables: str) -> DataFrame:

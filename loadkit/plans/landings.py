@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 from loadkit.operators import landing as L
 from loadkit.operators.joins import Reference, flag_orphans
 from loadkit.operators.partitioning import spread
-from loadkit.plans.hires import instant_literal
+from loadkit.plans.hires import instant_literal, utc_date
 from loadkit.sources.parquet import read_table
 from loadkit.sources.snapshots import next_batch_id, read_snapshot, read_snapshot_if_any, write_snapshot
 from loadkit.streaming.hires import CURRENT_HIRES_SCHEMA, SNAPSHOT_SCHEMA
@@ -58,6 +58,7 @@ def _merge_into(spark: SparkSession, table: str, incoming: DataFrame, schema: St
     load = next_batch_id(spark, table)
     base = read_snapshot_if_any(spark, table, schema, before=load)
     incoming = incoming.select(*schema.fieldNames()).persist()
+    incoming.count()  # so that its size is known when the merge is planned
     try:
         values = [c for c in schema.fieldNames() if c not in key]
         write_snapshot(spark, table, load, L.merge_latest(base, incoming, key, L.LANDING_ORDER, values))
@@ -161,7 +162,8 @@ def load_landed_since(
     through.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_after").parquet(
         loads_table
     )
-    written = spark.read.parquet(table).where(F.col("load_after") == mark)
+    schema = StructType([*rows.schema.fields, StructField("load_after", TimestampType())])
+    written = spark.read.schema(schema).parquet(table).where(F.col("load_after") == mark)
     return written.select("file_name", "line_no", "landed_at", *L.HIRE_COLUMNS)
 
 
@@ -180,6 +182,56 @@ def duplicate_landed_files(spark: SparkSession, tables: str) -> DataFrame:
     return L.repeated_files(lines)
 
 
+def _landing_zone(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines landed by head office and by the branches, as one landing zone."""
+    return landed_lines(spark, tables).unionByName(
+        read_table(spark, tables, "branch_landed_lines").select(*landed_lines(spark, tables).columns)
+    )
+
+
+def hires_by_month(lines: DataFrame) -> DataFrame:
+    """Current hires per department and UTC month of hire, with unknown departments kept apart.
+
+    ``known`` says whether the current departments have the id; hires without a department or
+    a time are counted under null.
+    """
+    month = F.date_trunc("month", utc_date(F.col("datetime"))).cast("date")
+    counts = L.upsert_hires(lines).groupBy("department_id", month.alias("month")).agg(F.count("*").alias("hires"))
+    departments = L.upsert_dimensions(lines).where("target = 'departments'")
+    departments = departments.select(F.col("id").alias("department_id"), F.col("name").alias("department"), F.lit(True).alias("known"))
+    return counts.join(departments, "department_id", "left").select(
+        "department_id", "month", F.coalesce("known", F.lit(False)).alias("known"), "department", "hires"
+    )
+
+
+def hires_by_department_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Current hires of the whole landing zone per department and month."""
+    return hires_by_month(_landing_zone(spark, tables))
+
+
+def file_latency(lines: DataFrame) -> DataFrame:
+    """Per landed hire file, the whole seconds from its latest accepted hire time to its landing.
+
+    Negative for hires announced ahead; null for files without an accepted hire time.
+    """
+    hires = lines.where(F.col("target") == L.HIRES)
+    files = hires.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+    latest = L.accepted_hires(lines).groupBy("file_name").agg(F.max("datetime").alias("latest_hire"))
+    micros = F.unix_micros("landed_at") - F.unix_micros("latest_hire")
+    second = F.lit(1_000_000)
+    return files.join(latest, "file_name", "left").select(
+        "file_name",
+        "landed_at",
+        "latest_hire",
+        F.call_function("div", micros - F.pmod(micros, second), second).alias("latency_seconds"),
+    )
+
+
+def landed_file_latency(spark: SparkSession, tables: str) -> DataFrame:
+    """How late each hire file of the whole landing zone landed."""
+    return file_latency(_landing_zone(spark, tables))
+
+
 # DuckDB statement stating which landed files repeat an earlier file; the tests
 # compare the job with it.
 DUPLICATE_LANDED_FILES_SQL = """

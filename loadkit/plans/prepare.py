@@ -91,7 +91,7 @@ def prepare_for_load(
 
     def export(df: DataFrame) -> None:
         path_holder["path"] = CSV.write_csv_no_clobber(
-            df, export_root, name, single_file=False, **CSV.LOSSLESS_WRITE_OPTIONS
+            CSV.mark_backslashes(df), export_root, name, single_file=False, **CSV.LOSSLESS_WRITE_OPTIONS
         )
 
     rows_read, rows_written = counted_load(raw, lambda df: prepare_rows(df, load_time, database, target), export)

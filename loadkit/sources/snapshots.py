@@ -1,52 +1,41 @@
 """Replay-safe table snapshots for merges, batch or streaming.
 
-A merged table is kept in two slots, ``slot=0`` and ``slot=1``. Merge ``n`` (a
-micro-batch id, or a load number for batch merges) reads the snapshot of the
-newest commit before ``n``, merges its rows, writes them to the other slot, then
-records ``n`` and the slot in ``_commits``. A merge never touches the slot it
-reads, so a merge that fails part way, or is replayed after a restart, recomputes
-exactly the same snapshot; readers always use the slot of the newest commit.
-Commits are empty marker files named for the batch and slot, so finding the
-newest one is a folder listing, not a Spark job.
+Every merge writes a snapshot of the merged table to a folder of its own and then commits it
+with a marker file that names the merge (a micro-batch id, or a load number for batch merges)
+and the folder. Merge ``n`` reads the newest snapshot committed before ``n``, so a merge that
+fails part way, or is replayed after a restart, computes the same rows again. No merge writes
+to a folder that a reader may hold, so earlier results stay readable until their snapshot is
+removed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loadkit.workspace import list_names, touch
 
-_COMMIT_PREFIX = "b"
-
 
-def _commits(spark: SparkSession, table: str) -> list[tuple[int, int]]:
-    found = []
-    for name in list_names(spark, f"{table}/_commits"):
-        batch, _, slot = name[len(_COMMIT_PREFIX):].partition("_s")
-        if name.startswith(_COMMIT_PREFIX) and batch.isdigit() and slot in ("0", "1"):
-            found.append((int(batch), int(slot)))
-    return found
+def _commits(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """``(merge, snapshot folder)`` of every commit."""
+    parts = (name.partition("_") for name in list_names(spark, f"{table}/_commits"))
+    return [(int(merge), folder) for merge, _, folder in parts if merge.isdigit()]
 
 
-def last_commit_slot(spark: SparkSession, table: str, before: int | None = None) -> tuple[int, int] | None:
-    """``(batch id, slot)`` of the newest commit (below ``before`` if given), or None."""
-    commits = [c for c in _commits(spark, table) if before is None or c[0] < before]
-    return max(commits) if commits else None
+def _newest(spark: SparkSession, table: str, before: int | None) -> tuple[int, str] | None:
+    return max((c for c in _commits(spark, table) if before is None or c[0] < before), default=None)
 
 
 def last_commit(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    """The newest committed batch id (below ``before`` if given), or None."""
-    found = last_commit_slot(spark, table, before)
+    """The newest committed merge (below ``before`` if given), or None."""
+    found = _newest(spark, table, before)
     return None if found is None else found[0]
 
 
-def _slot_path(table: str, slot: int) -> str:
-    return f"{table}/slot={slot}"
-
-
 def read_snapshot(spark: SparkSession, table: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """The committed snapshot (as of the newest batch below ``before``), or an empty frame."""
+    """The committed snapshot (as of the newest merge below ``before``), or an empty frame."""
     stored = read_snapshot_if_any(spark, table, schema, before)
     return spark.createDataFrame([], schema) if stored is None else stored
 
@@ -54,20 +43,17 @@ def read_snapshot(spark: SparkSession, table: str, schema: StructType, before: i
 def read_snapshot_if_any(
     spark: SparkSession, table: str, schema: StructType, before: int | None = None
 ) -> DataFrame | None:
-    """The committed snapshot (as of the newest batch below ``before``), or None if there is none."""
-    found = last_commit_slot(spark, table, before)
-    if found is None:
-        return None
-    return spark.read.schema(schema).parquet(_slot_path(table, found[1]))
-
-
-def write_snapshot(spark: SparkSession, table: str, batch_id: int, merged: DataFrame) -> None:
-    """Write batch ``batch_id``'s snapshot into the slot the previous commit does not use,
-    then commit the batch id and slot."""
-    previous = last_commit_slot(spark, table, before=batch_id)
-    slot = 0 if previous is None else 1 - previous[1]
-    merged.write.mode("overwrite").parquet(_slot_path(table, slot))
-    touch(spark, f"{table}/_commits/{_COMMIT_PREFIX}{batch_id:012d}_s{slot}")
+    """The committed snapshot (as of the newest merge below ``before``), or None if there is none."""
+    found = _newest(spark, table, before)
+    return None if found is None else spark.read.schema(schema).parquet(f"{table}/{found[1]}")
+
+
+def write_snapshot(spark: SparkSession, table: str, merge: int, merged: DataFrame) -> str:
+    """Write and commit the snapshot of ``merge``; returns its folder."""
+    folder = f"snapshot-{uuid.uuid4().hex}"
+    merged.write.parquet(f"{table}/{folder}")
+    touch(spark, f"{table}/_commits/{merge:012d}_{folder}")
+    return f"{table}/{folder}"
 
 
 def next_batch_id(spark: SparkSession, table: str) -> int:

@@ -1,8 +1,7 @@
 """Streaming ingest and merge of landed hire files.
 
-The source is a folder where landed files appear as Parquet files of landed lines
-``(file_name, target, line_no, line, landed_at)``; each micro-batch takes whole
-new files. Progress lives in a checkpoint folder, so a stopped job resumes where it
+The source is a folder where landed files appear, as CSV text or as Parquet files of landed
+lines ``(file_name, target, line_no, line, landed_at)``; each micro-batch takes whole new files. Progress lives in a checkpoint folder, so a stopped job resumes where it
 stopped. Every write is idempotent per batch id, so a batch replayed after a
 failure changes nothing: ingest overwrites its own batch partition, and the merge
 rebuilds its snapshot from the previous batch's snapshot.
@@ -26,7 +25,7 @@ from pyspark.sql.types import (
 
 from loadkit.operators import landing as L
 from loadkit.sources.snapshots import last_commit, read_snapshot_if_any, write_snapshot
-from loadkit.workspace import path_exists
+from loadkit.workspace import path_exists, remove_own_folder
 
 LANDED_LINES_SCHEMA = StructType(
     [
@@ -56,6 +55,7 @@ SNAPSHOT_SCHEMA = StructType(CURRENT_HIRES_SCHEMA.fields + [StructField("line_no
 SNAPSHOT_VALUES = [c for c in SNAPSHOT_SCHEMA.fieldNames() if c != "id"]
 
 BATCH = "batch_id"
+BATCH_FIELD = StructField(BATCH, LongType())
 CHANGES = "changes"
 
 
@@ -154,7 +154,7 @@ def read_ingested(spark: SparkSession, table: str, schema: StructType = ACCEPTED
     """
     if not path_exists(spark, table):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(table).select(*schema.fieldNames())
+    return spark.read.schema(StructType([*schema.fields, BATCH_FIELD])).parquet(table).select(*schema.fieldNames())
 
 
 def merge_hires(
@@ -164,6 +164,7 @@ def merge_hires(
     available_now: bool = True,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     compact_every: int | None = None,
+    keep_snapshots: int = 5,
 ) -> StreamingQuery:
     """Keep ``table`` holding the current hire per id, merging each batch of landed files.
 
@@ -176,22 +177,29 @@ def merge_hires(
     (cost grows with the batch, not the table) and every ``k``-th batch folds the
     changes into a new snapshot; ``read_current_hires`` merges the snapshot with
     the changes not yet folded in (merge on read).
+
+    Readers may hold a snapshot while newer ones are written. Of the snapshots that this run
+    makes, the newest ``keep_snapshots`` stay and older ones are removed.
     """
     spark = lines.sparkSession
+    made: list[str] = []
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         if prepare is not None:
             batch = prepare(batch)
         incoming = L.accepted_hires(batch).select(*SNAPSHOT_SCHEMA.fieldNames()).persist()
+        incoming.count()  # so that its size is known when the merge is planned
         try:
             if compact_every is None:
                 base = read_snapshot_if_any(spark, table, SNAPSHOT_SCHEMA, before=batch_id)
                 merged = L.merge_latest(base, incoming, ["id"], L.LANDING_ORDER, SNAPSHOT_VALUES)
-                write_snapshot(spark, table, batch_id, merged)
+                made.append(write_snapshot(spark, table, batch_id, merged))
             else:
                 _write_batch_partition(incoming, f"{table}/{CHANGES}", batch_id)
                 if (batch_id + 1) % compact_every == 0:
-                    compact_hires(spark, table, through=batch_id)
+                    made.extend(compact_hires(spark, table, through=batch_id))
+            while len(made) > keep_snapshots:
+                remove_own_folder(spark, made.pop(0))
         finally:
             incoming.unpersist()
 
@@ -203,7 +211,7 @@ def _changes_after(spark: SparkSession, table: str, after: int | None, through:
     path = f"{table}/{CHANGES}"
     if not path_exists(spark, path):
         return None
-    changes = spark.read.parquet(path)
+    changes = spark.read.schema(StructType([*SNAPSHOT_SCHEMA.fields, BATCH_FIELD])).parquet(path)
     if after is not None:
         changes = changes.where(F.col(BATCH) > after)
     if through is not None:
@@ -211,8 +219,8 @@ def _changes_after(spark: SparkSession, table: str, after: int | None, through:
     return changes.select(*SNAPSHOT_SCHEMA.fieldNames())
 
 
-def compact_hires(spark: SparkSession, table: str, through: int) -> None:
-    """Fold the changes of batches up to ``through`` into a new snapshot of ``table``.
+def compact_hires(spark: SparkSession, table: str, through: int) -> list[str]:
+    """Fold the changes of batches up to ``through`` into a new snapshot; returns its folder, if any.
 
     Replaying a compaction rebuilds the same snapshot from the previous one and the
     same changes, so it is safe to repeat.
@@ -220,9 +228,9 @@ def compact_hires(spark: SparkSession, table: str, through: int) -> None:
     base = read_snapshot_if_any(spark, table, SNAPSHOT_SCHEMA, before=through)
     changes = _changes_after(spark, table, last_commit(spark, table, before=through), through)
     if changes is None:
-        return
+        return []
     merged = L.merge_latest(base, changes, ["id"], L.LANDING_ORDER, SNAPSHOT_VALUES)
-    write_snapshot(spark, table, through, merged)
+    return [write_snapshot(spark, table, through, merged)]
 
 
 def read_current_hires(spark: SparkSession, table: str) -> DataFrame:

@@ -56,6 +56,12 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hadoop_path, True).close()
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    fs, hadoop_path = _fs(spark, path)
+    fs.delete(hadoop_path, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly inside ``folder`` (empty if it does not exist)."""
     fs, hadoop_path = _fs(spark, folder)

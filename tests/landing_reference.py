@@ -24,16 +24,8 @@ def split_fields(rec: str) -> tuple[list[str], bool]:
     fields, i, n, unclosed = [], 0, len(rec), False
     while True:
         if i < n and rec[i] == '"':
-            close, j = None, i + 1
-            while True:
-                k = rec.find('"', j)
-                if k == -1:
-                    break
-                if k + 1 == n or rec[k + 1] == ",":
-                    close = k
-                    break
-                j = k + 1
-            if close is not None:
+            close = rec.find('"', i + 1)
+            if close != -1 and rec[close + 1 : close + 2] in ("", ","):
                 fields.append(rec[i + 1:close])
                 if close + 1 == n:
                     return fields, unclosed
