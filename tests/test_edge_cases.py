@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
 from loadkit.operators import cleaning, landing
-from loadkit.plans import landings
-from loadkit.plans.hires import utc_date
+from loadkit.plans import catalog, landings
+from loadkit.plans.hires import utc_date, validate_hires_against_target
 from loadkit.sources import csv
 from loadkit.streaming import hires as stream
 
@@ -118,3 +119,27 @@ def test_hires_by_month_and_latency(spark):
     }
     late = {r.file_name: r.latency_seconds for r in landings.file_latency(lines(spark, rows)).collect()}
     assert late == {"h1": 43201, "h2": -1, "h3": None}
+
+
+def test_catalog_lists_every_column(spark, scratch):
+    columns = {"hired_employees": "id long, n string", "jobs": "id int", "departments": "id int", "landed_lines": "line string"}
+    for name, schema in {**columns, "people": "name struct<first: string>"}.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    found = {tuple(r)[:4] for r in catalog.build_column_catalog(spark, scratch).collect()}
+    nested = next(r for r in found if r[0] == "people")
+    assert json.loads(nested[3])["fields"] == [{"name": "first", "type": "string", "nullable": True, "metadata": {}}]
+    assert found - {nested} == {
+        ("hired_employees", 1, "id", '"long"'),
+        ("hired_employees", 2, "n", '"string"'),
+        ("jobs", 1, "id", '"integer"'),
+        ("departments", 1, "id", '"integer"'),
+        ("landed_lines", 1, "line", '"string"'),
+    }
+
+
+def test_hires_differ_from_their_target_in_the_id_type(spark, sf0001):
+    rows = validate_hires_against_target(spark, sf0001).collect()
+    assert {(r.side, r.column_name, r.data_type, r.names_ok, r.fields_ok) for r in rows} == {
+        ("source", "id", "bigint", True, False),
+        ("target", "id", "int", True, False),
+    }
