@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadkit.functions.records import (
@@ -209,8 +209,12 @@ def upsert_hires(lines: DataFrame) -> DataFrame:
     ).select("id", "name", "datetime", "department_id", "job_id", "file_name", "landed_at")
 
 
-def parse_dimension_records(lines: DataFrame) -> DataFrame:
-    """Accepted job and department records: all quotes close, 2 fields, a 32-bit id."""
+def check_dimension_records(lines: DataFrame) -> DataFrame:
+    """Landed job and department records, typed, with ``reason`` (the first failed check, or null).
+
+    A record loads when all quotes close, it has 2 fields and a 32-bit id; any failed check
+    rejects it.
+    """
     records = landed_records(lines, list(DIMENSIONS))
     raw = csv_fields(F.col("record"))
     parsed = records.withColumn("_raw", raw).withColumn("_f", F.transform(F.col("_raw"), field_value))
@@ -221,15 +225,24 @@ def parse_dimension_records(lines: DataFrame) -> DataFrame:
             "file_name",
             "line_no",
             "landed_at",
+            "line",
             parse_int(_field(F.col("_f"), 0)).alias("id"),
             _empty_to_null(_field(F.col("_f"), 1)).alias("name"),
             has_unclosed_quote(F.col("_raw")).alias("_unclosed"),
             F.size(F.col("_raw")).alias("_n"),
         ],
     )
-    return typed.where(~F.col("_unclosed") & (F.col("_n") == 2) & F.col("id").isNotNull()).drop(
-        "_unclosed", "_n"
+    reason = (
+        F.when(F.col("_unclosed"), F.lit(UNCLOSED_QUOTE))
+        .when(F.col("_n") != 2, F.lit(FIELD_COUNT))
+        .when(F.col("id").isNull(), F.lit(BAD_ID))
     )
+    return typed.withColumn("reason", reason).drop("_unclosed", "_n")
+
+
+def parse_dimension_records(lines: DataFrame) -> DataFrame:
+    """Accepted job and department records with file, line and landing time."""
+    return check_dimension_records(lines).where("reason is null").drop("line", "reason")
 
 
 def upsert_dimensions(lines: DataFrame) -> DataFrame:
@@ -240,6 +253,84 @@ def upsert_dimensions(lines: DataFrame) -> DataFrame:
     )
 
 
+def versions(records: DataFrame, key: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """The history of each key: a row per version with ``valid_from`` and ``valid_to``.
+
+    Of a key's records that landed at one time the last counts. One that differs from the
+    record before it in any of ``fields`` opens a version at its landing time, which lasts
+    until the next version opens (null for the current one). Records are first combined per
+    key and landing time, so a window holds at most one row per landing of its key.
+    """
+    landings = latest_per_key(records, [*key, "landed_at"], ["file_name", "line_no"], fields)
+    by_time = Window.partitionBy(*key).orderBy("landed_at")
+    values = F.struct(*fields)
+    opened = landings.withColumn("_opens", ~values.eqNullSafe(F.lag(values).over(by_time))).where("_opens")
+    return opened.select(
+        *key, F.col("landed_at").alias("valid_from"), F.lead("landed_at").over(by_time).alias("valid_to"), *fields
+    )
+
+
+def lost_hires(lines: DataFrame) -> DataFrame:
+    """Employees all of whose landed records were rejected, with the last such record.
+
+    A rejected record names an employee by the text before its first comma, if that is a
+    64-bit integer.
+    """
+    parsed = parse_hire_records(lines)
+    named = parse_long(F.substring_index("record", ",", 1))
+    last = F.struct(*LANDING_ORDER, "line", "reason")
+    return (
+        parsed.withColumn("id", F.when(F.col("rejected"), named).otherwise(F.col("id")))
+        .where("id is not null")
+        .groupBy("id")
+        .agg(F.count("*").alias("rejections"), F.bool_and("rejected").alias("_lost"), F.max(last).alias("_last"))
+        .where("_lost")
+        .select("id", "rejections", *[f"_last.{c}" for c in ("file_name", "line_no", "line", "reason")])
+    )
+
+
+def profile_columns(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """What the fields of each manifest column hold, to choose database types and lengths by.
+
+    ``manifest`` names the ``columns`` of each ``table_name``. Records with an unclosed quote or
+    another number of fields are left out. Equal values are counted together first, so each
+    distinct value is examined once.
+    """
+    tables = manifest.select("table_name", "columns")
+    raw = csv_fields(F.col("record"))
+    records = evaluate_once(landed_records(lines), [F.col("target").alias("table_name"), raw.alias("raw")])
+    records = records.join(tables, "table_name").where(
+        (F.size("raw") == F.size("columns")) & ~has_unclosed_quote(F.col("raw"))
+    )
+    fields = records.select("table_name", F.posexplode("raw").alias("place", "raw"))
+    values = fields.groupBy("table_name", "place", field_value(F.col("raw")).alias("value")).agg(
+        F.count("*").alias("n")
+    )
+
+    def records_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    value, filled = F.col("value"), F.col("value") != ""
+    found = values.groupBy("table_name", "place").agg(
+        F.sum("n").alias("records"),
+        records_where(~filled).alias("empty"),
+        F.count_if(filled).alias("distinct_values"),
+        F.max(F.when(filled, F.length(value))).alias("max_length"),
+        records_where(parse_long(value).isNotNull()).alias("integers"),
+        records_where(parse_utc_instant(value).isNotNull()).alias("timestamps"),
+    )
+    columns = tables.select("table_name", F.posexplode("columns").alias("place", "column_name"))
+    counts = ["records", "empty", "distinct_values", "integers", "timestamps"]
+    return (
+        columns.join(found, ["table_name", "place"], "left")
+        .fillna(0, counts)
+        .select(
+            "table_name", (F.col("place") + 1).alias("position"), "column_name",
+            "records", "empty", "distinct_values", "max_length", "integers", "timestamps",
+        )
+    )
+
+
 def landed_since(lines: DataFrame, after: _dt.datetime | Column) -> DataFrame:
     """Accepted hire rows of files that landed strictly after ``after``.
 

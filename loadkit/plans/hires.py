@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -136,6 +136,79 @@ def validate_hires_against_target(spark: SparkSession, tables: str) -> DataFrame
     return drift.select("side", "column_name", "data_type", "nullable", "names_ok", "fields_ok")
 
 
+def departments_hiring_above_mean(spark: SparkSession, tables: str) -> DataFrame:
+    """Per UTC year, the departments that hired more people than the mean over all departments.
+
+    A department's hires are its distinct employee ids; one without hires counts as zero in the
+    mean.
+    """
+    departments = read_table(spark, tables, "departments").select(F.col("id").alias("department_id"), "department")
+    known = hires(spark, tables).where("datetime is not null").join(departments, "department_id")
+    counts = known.groupBy(F.year(utc_date(F.col("datetime"))).alias("year"), "department_id", "department").agg(
+        F.count_distinct("id").alias("hires")
+    )
+    total = F.sum("hires").over(Window.partitionBy("year"))
+    mean = total / departments.agg(F.count("*")).scalar()
+    return counts.withColumn("mean_hires", mean).where("hires > mean_hires")
+
+
+# DuckDB statements stating what the hires jobs return, over tables registered as
+# views under their names; the tests compare each job with its statement.
+CLEAN_STRINGS_HIRES_SQL = """
+SELECT id,
+       CASE WHEN regexp_replace(name, '\\p{C}', '', 'g') = 'null' THEN 'null '
+            ELSE regexp_replace(name, '\\p{C}', '', 'g') END AS name,
+       datetime, department_id, job_id
+FROM hired_employees
+"""
+
+ESCAPE_NULL_LITERAL_HIRES_SQL = """
+SELECT id, CASE WHEN name = 'null' THEN 'null ' ELSE name END AS name, datetime, department_id, job_id
+FROM hired_employees
+"""
+
+TRUNCATE_HIRE_TIMESTAMPS_SQL = """
+SELECT id, name, to_timestamp(floor(epoch_us(datetime) / 1000000)) AS datetime, department_id, job_id
+FROM hired_employees
+"""
+
+TRUNCATE_HIRE_TIMESTAMPS_AS_TEXT_SQL = """
+SELECT id, name,
+       strftime(to_timestamp(floor(epoch_us(datetime) / 1000000)) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S')
+         AS datetime,
+       department_id, job_id
+FROM hired_employees
+"""
+
+ADD_JOB_TS_SQL = """
+SELECT *, TIMESTAMPTZ '2024-01-15 10:30:00.123456+00' AS JOB_TS FROM hired_employees
+"""
+
+CONFORM_HIRES_TO_TARGET_SQL = """
+SELECT TRY_CAST(id AS INTEGER) AS id, name, CAST(datetime AT TIME ZONE 'UTC' AS DATE) AS datetime,
+       CAST(department_id AS VARCHAR) AS department_id, TRY_CAST(job_id AS SMALLINT) AS job_id,
+       CAST(NULL AS TIMESTAMPTZ) AS JOB_TS
+FROM hired_employees
+"""
+
+NEST_HIRE_COLUMNS_SQL = """
+SELECT id, struct_pack(name := name, datetime := datetime) AS person,
+       struct_pack(department_id := department_id, job_id := job_id) AS refs
+FROM hired_employees
+"""
+
+LATEST_HIRE_TIME_SQL = "SELECT max(datetime) AS max_datetime FROM hired_employees"
+
+DEDUPE_HIRED_EMPLOYEES_SQL = "SELECT DISTINCT id, name, datetime, department_id, job_id FROM hired_employees"
+
+ORPHAN_HIRE_REFERENCES_SQL = """
+SELECT h.id, h.name, h.datetime, h.department_id, h.job_id,
+       h.department_id IS NOT NULL AND h.department_id NOT IN (SELECT id FROM departments) AS bad_department,
+       h.job_id IS NOT NULL AND h.job_id NOT IN (SELECT id FROM jobs) AS bad_job
+FROM hired_employees h
+WHERE (h.department_id IS NOT NULL AND h.department_id NOT IN (SELECT id FROM departments))
+   OR (h.job_id IS NOT NULL AND h.job_id NOT IN (SELECT id FROM jobs))
+"""
 # DuckDB statements stating what the hires jobs return, over tables registered as
 # views under their names; the tests compare each job with its statement.
 CLEAN_STRINGS_HIRES_SQL = """
@@ -193,3 +266,16 @@ FROM hired_employees h
 WHERE (h.department_id IS NOT NULL AND h.department_id NOT IN (SELECT id FROM departments))
    OR (h.job_id IS NOT NULL AND h.job_id NOT IN (SELECT id FROM jobs))
 """
+
+DEPARTMENTS_HIRING_ABOVE_MEAN_SQL = """
+WITH counts AS (
+  SELECT year(h.datetime AT TIME ZONE 'UTC')::INT AS year, d.id AS department_id, d.department,
+         count(DISTINCT h.id) AS hires
+  FROM hired_employees h JOIN departments d ON h.department_id = d.id
+  WHERE h.datetime IS NOT NULL GROUP BY ALL
+), means AS (
+  SELECT year, sum(hires) / (SELECT count(*) FROM departments) AS mean_hires FROM counts GROUP BY year
+)
+SELECT year, department_id, department, hires, mean_hires FROM counts JOIN means USING (year)
+WHERE hires > mean_hires
+"""

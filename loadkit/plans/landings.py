@@ -12,7 +12,7 @@ from loadkit.operators import landing as L
 from loadkit.operators.joins import Reference, flag_orphans
 from loadkit.operators.partitioning import spread
 from loadkit.plans.hires import instant_literal, utc_date
-from loadkit.sources.parquet import read_table
+from loadkit.sources.parquet import read_table, write_table
 from loadkit.sources.snapshots import next_batch_id, read_snapshot, read_snapshot_if_any, write_snapshot
 from loadkit.streaming.hires import CURRENT_HIRES_SCHEMA, SNAPSHOT_SCHEMA
 from loadkit.workspace import new_folder
@@ -106,7 +106,7 @@ def current_dimension_orphans(spark: SparkSession, tables: str) -> DataFrame:
 def landing_orphans(lines: DataFrame) -> DataFrame:
     """Current hires of ``lines`` whose department or job id the current dimensions lack."""
     current = L.upsert_hires(lines)
-    dims = L.upsert_dimensions(lines)
+    dims = write_table(L.upsert_dimensions(lines), new_folder(lines.sparkSession, "dimensions"))
     return flag_orphans(
         current,
         [
@@ -195,7 +195,7 @@ def hires_by_month(lines: DataFrame) -> DataFrame:
     ``known`` says whether the current departments have the id; hires without a department or
     a time are counted under null.
     """
-    month = F.date_trunc("month", utc_date(F.col("datetime"))).cast("date")
+    month = F.trunc(utc_date(F.col("datetime")), "month")
     counts = L.upsert_hires(lines).groupBy("department_id", month.alias("month")).agg(F.count("*").alias("hires"))
     departments = L.upsert_dimensions(lines).where("target = 'departments'")
     departments = departments.select(F.col("id").alias("department_id"), F.col("name").alias("department"), F.lit(True).alias("known"))
@@ -232,6 +232,52 @@ def landed_file_latency(spark: SparkSession, tables: str) -> DataFrame:
     return file_latency(_landing_zone(spark, tables))
 
 
+def build_hire_history(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
+    """Every version of every hire, with the period in which it was the current one."""
+    history = L.versions(L.accepted_hires(landed_lines(spark, tables)), ["id"], L.HIRE_COLUMNS[1:])
+    return write_table(history, table or new_folder(spark, "hire-history"))
+
+
+def hires_with_names(lines: DataFrame) -> DataFrame:
+    """Current hires with department and job names, as they are now and as of the hire time.
+
+    Names at hire are those of the files that had landed by then. The history of all names is
+    written once; its periods don't overlap, so no join repeats a hire.
+    """
+    names = L.versions(L.parse_dimension_records(lines), ["target", "id"], ["name"])
+    names = write_table(names, new_folder(lines.sparkSession, "name-history"))
+    out = L.upsert_hires(lines)
+    for column, target in (("department", "departments"), ("job", "jobs")):
+        periods = names.where(F.col("target") == target).withColumnRenamed("id", f"{column}_id")
+        now = periods.where("valid_to is null").select(f"{column}_id", F.col("name").alias(column))
+        then = periods.select(
+            F.col(f"{column}_id").alias("_id"), "valid_from", "valid_to", F.col("name").alias(f"{column}_at_hire")
+        )
+        in_force = (F.col("datetime") >= F.col("valid_from")) & (
+            F.col("valid_to").isNull() | (F.col("datetime") < F.col("valid_to"))
+        )
+        out = out.join(now, f"{column}_id", "left")
+        out = out.join(then, (F.col(f"{column}_id") == F.col("_id")) & in_force, "left").drop(
+            "_id", "valid_from", "valid_to"
+        )
+    return out.select("id", "name", "datetime", "department", "job", "department_at_hire", "job_at_hire")
+
+
+def publish_hires_with_names(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
+    """The reporting table of current hires with names in place of department and job ids."""
+    return write_table(hires_with_names(landed_lines(spark, tables)), table or new_folder(spark, "published-hires"))
+
+
+def hires_lost_to_rejection(spark: SparkSession, tables: str) -> DataFrame:
+    """Employees missing from the current hires because each of their records was rejected."""
+    return L.lost_hires(landed_lines(spark, tables))
+
+
+def profile_landed_columns(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts, lengths and type fit of every column of the landed files."""
+    return L.profile_columns(landed_lines(spark, tables), read_table(spark, tables, "load_manifest"))
+
+
 # DuckDB statement stating which landed files repeat an earlier file; the tests
 # compare the job with it.
 DUPLICATE_LANDED_FILES_SQL = """

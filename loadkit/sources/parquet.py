@@ -16,3 +16,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     ``ReadSchema`` and ``PushedFilters``.
     """
     return spark.read.parquet(table_path(folder, name))
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table at ``path`` and return the stored rows."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

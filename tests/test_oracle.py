@@ -27,6 +27,8 @@ CASES = {
     "latest_hire_time": (hires.latest_hire_time, hires.LATEST_HIRE_TIME_SQL),
     "dedupe_hired_employees": (hires.dedupe_hired_employees, hires.DEDUPE_HIRED_EMPLOYEES_SQL),
     "orphan_hire_references": (hires.orphan_hire_references, hires.ORPHAN_HIRE_REFERENCES_SQL),
+    "departments_hiring_above_mean": (
+        hires.departments_hiring_above_mean, hires.DEPARTMENTS_HIRING_ABOVE_MEAN_SQL),
     "people_name_report": (people.people_name_report, people.PEOPLE_NAME_REPORT_SQL),
     "people_salary_max": (people.people_salary_max, people.PEOPLE_SALARY_MAX_SQL),
     "strip_non_printable_people": (people.strip_non_printable_people, people.STRIP_NON_PRINTABLE_PEOPLE_SQL),
