@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadkit.llm.spans import find_spans, joined, labelled, masked, outside
+from loadkit.llm.spans import find_spans, joined, labelled, masked, uncovered
 from loadkit.llm.tables import read_table
 from loadkit.operators.partitioning import evaluate_once
 
@@ -82,7 +82,7 @@ def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame
 
     Assignments are a credential's name, ``:`` or ``=`` and a value of 12 characters or more;
     access keys and hexadecimal strings are found by form. The entropy scan adds strings that
-    none of these overlap. A null text has no spans; columns of those names are replaced.
+    none of these contains whole; a string that goes on beyond one of them overlaps it. A null text has no spans; columns of those names are replaced.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     value = F.filter(
@@ -92,7 +92,7 @@ def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame
     found = {"assign": value, "access": find_spans(text, ACCESS_KEY), "hex": find_spans(text, HEX_STRING)}
     others = [c for c in docs.columns if c not in {*found, "entropy"}]
     base = evaluate_once(docs, [*others, *(c.alias(n) for n, c in found.items())])
-    entropy = outside(high_entropy_spans(text, allowed), F.concat(*[F.col(n) for n in found]))
+    entropy = uncovered(high_entropy_spans(text, allowed), F.concat(*[F.col(n) for n in found]))
     return evaluate_once(base, [*others, *found, entropy.alias("entropy")])
 
 

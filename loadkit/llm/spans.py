@@ -71,6 +71,14 @@ def outside(spans: Column, others: Column) -> Column:
     )
 
 
+def uncovered(spans: Column, others: Column) -> Column:
+    """The spans that no single one of ``others`` contains whole."""
+    return F.filter(
+        spans,
+        lambda s: ~F.exists(others, lambda o: (o["start"] <= s["start"]) & (s["end"] <= o["end"])),
+    )
+
+
 def masked(text: Column, spans: Column, mask: str) -> Column:
     """``text`` with every span, or run of overlapping spans, replaced by ``mask``."""
 
