@@ -74,6 +74,8 @@ def _runs(data: bytes, starts: np.ndarray) -> dict[str, np.ndarray]:
     fresh = np.ones(len(anchors), bool)
     fresh[1:] = (anchors[1:] != anchors[:-1]) | ~fits[:-1]
     fresh[starts[starts < len(anchors)]] = True
+    # An anchor also recurs if the next stretch of its run has the same hash at another place.
+    recurs[1:] |= ~fresh[1:] & (((up[1:] ^ up[:-1]) & np.uint64(127)) != 0)
     begins = np.flatnonzero(fresh & fits)
     edges = np.append(np.flatnonzero(fresh | ~fits), len(anchors))
     sizes = edges[np.searchsorted(edges, begins, "right")] - begins

@@ -46,6 +46,19 @@ def test_matches_all_strings(make_docs, monkeypatch, block):
     assert found == brute_force(texts)
 
 
+@pytest.mark.parametrize("block", [1_000_000, 3000])
+def test_text_that_repeats_at_once(make_docs, monkeypatch, block):
+    monkeypatch.setattr(repeated_strings, "BLOCK_BYTES", block)
+    rng = random.Random(3)
+    texts = []
+    for period in range(1, 202):
+        line = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=period - 1)) + "\n"
+        texts.append((period, f"{rng.random()} {line * (2 + 201 // period)}{rng.random()}"))
+    rows = repeated_strings.remove_repeated_strings(make_docs(texts)).collect()
+    found = sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows), key=str)
+    assert found == brute_force(texts)
+
+
 def test_suffix_array():
     rng = random.Random(1)
     for size in (0, 1, 2, 50, 500):
