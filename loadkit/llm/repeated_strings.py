@@ -228,12 +228,11 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     pool = materialize(pool, "open-runs")
     named = bitmap.build(pool.select(spot("run")), MAP_BITS)
     texts = docs.mapInArrow(lambda b: _select_runs(b, named, "run", True), f"{RUN_SCHEMA}, bytes binary")
-    texts = materialize(
-        texts.dropDuplicates(["anchor", "run", "doc_id", "content", "start"]).join(
-            pool.withColumnRenamed("bytes", "anchor_bytes"), ["anchor", "run", "doc_id", "content", "start"]
-        ),
-        "open-texts",
-    )
+    key = ["anchor", "run", "doc_id", "content", "start"]
+    texts = texts.dropDuplicates(key)
+    chosen = pool.select(*[F.col(c).alias(f"chosen_{c}") for c in key], F.col("bytes").alias("anchor_bytes"))
+    same = [F.col(c).eqNullSafe(F.col(f"chosen_{c}")) for c in key]  # a row without an id may stand for its copies
+    texts = materialize(texts.join(chosen, same).select(*texts.columns, "anchor_bytes"), "open-texts")
     blocks = 1 + (texts.agg(F.sum(F.length("bytes"))).first()[0] or 0) // (BLOCK_BYTES // 4)
     fields = "doc_id long, content long, start long, n long"
     searched = (

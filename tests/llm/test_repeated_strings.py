@@ -59,6 +59,21 @@ def test_text_that_repeats_at_once(make_docs, monkeypatch, block):
     assert found == brute_force(texts)
 
 
+def test_passages_shared_with_rows_without_an_id(make_docs):
+    rng = random.Random(6)
+
+    def text(n):
+        return "".join(rng.choices("abcdefgh ", k=n))
+
+    texts = []
+    for i in range(60):
+        passage = text(rng.randint(200, 230))
+        texts += [(None, text(150) + passage + text(150)), (i, text(150) + passage + text(150))]
+    rows = repeated_strings.remove_repeated_strings(make_docs(texts)).collect()
+    found = sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows), key=str)
+    assert found == brute_force(texts)
+
+
 def test_suffix_array():
     rng = random.Random(1)
     for size in (0, 1, 2, 50, 500):
