@@ -23,6 +23,10 @@ MASKS = ("111011001011", "110100110111", "101111010011")
 #: Words that an overlap must share, after taking off ``MISMATCH`` for each differing word in it.
 LEAST_SHARED = 12
 MISMATCH = 4
+#: An overlap with more substitutions counts too, if this share of its words agree ...
+LEAST_SHARE = 2 / 3
+#: ... and they are as many as this share of the item, or of so many words of a longer item.
+LONG_ITEM = 24
 SEED_MAP_BITS = 1 << 25
 ID_MAP_BITS = 1 << 23
 
@@ -94,10 +98,20 @@ def _word_arrays(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -
             )
 
 
-def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The best overlap of document and item when the item begins at word ``shift``."""
+def _most_equal(equal: np.ndarray) -> int:
+    """The most equal words in any stretch of which at least ``LEAST_SHARE`` is equal."""
+    totals = np.concatenate([[0], np.cumsum(np.where(equal, 1, -LEAST_SHARE / (1 - LEAST_SHARE)))]).round(6)
+    agreeing = np.concatenate([[0], np.cumsum(equal)])
+    # from each place, the last one with no smaller total ends the longest such stretch
+    later = np.maximum.accumulate(totals[::-1])
+    ends = len(equal) - np.searchsorted(later, totals)
+    return int((agreeing[ends] - agreeing).max())
+
+
+def _overlaps(batches: Iterator[pa.RecordBatch], least_shared: int) -> Iterator[pa.RecordBatch]:
+    """The overlaps of document and item when the item begins at word ``shift``."""
     for batch in batches:
-        shared = []
+        shared, enough = [], []
         for doc, item, shift in zip(
             batch.column("words").to_pylist(),
             batch.column("item_words").to_pylist(),
@@ -105,15 +119,19 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             strict=True,
         ):
             doc, item = np.frombuffer(doc, np.uint64), np.frombuffer(item, np.uint64)
+            needed = LEAST_SHARE * min(len(item), LONG_ITEM)
             doc, item = doc[max(shift, 0) :], item[max(-shift, 0) :]
             length = min(len(doc), len(item))
-            gains = np.where(doc[:length] == item[:length], 1, -MISMATCH)
+            equal = doc[:length] == item[:length]
+            gains = np.where(equal, 1, -MISMATCH)
             totals = np.concatenate([[0], np.cumsum(gains)])
             shared.append(int((totals - np.minimum.accumulate(totals)).max()))
-        yield pa.RecordBatch.from_arrays(
+            enough.append(shared[-1] >= least_shared or _most_equal(equal) >= needed)
+        found = pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("item"), pa.array(shared, pa.int64())],
             names=["doc_id", "item", "shared_words"],
         )
+        yield found.filter(pa.array(enough, pa.bool_()))
 
 
 def find_benchmark_passages(
@@ -123,8 +141,9 @@ def find_benchmark_passages(
 
     Words are runs of letters and digits in lower case. An overlap is a stretch in which both
     texts agree word by word but for substitutions; ``shared_words`` counts the words that
-    agree less four for each that differs, and must reach ``least_shared``. So about one word
-    in five may be replaced.
+    agree less four for each that differs. An overlap counts if that reaches ``least_shared``, or
+    if two thirds of its words agree and make up two thirds of the item (of an item of more than
+    24 words, 16 words). So passages with one word in five replaced are found, short ones too.
 
     Texts shorter than a mask (12 words), empty or null match nothing, and neither do
     documents without a doc_id. Items with equal texts are reported as the one with the
@@ -160,8 +179,7 @@ def find_benchmark_passages(
     return (
         hits.join(item_words.withColumnRenamed("words", "item_words"), "item")
         .join(texts, "doc_id")
-        .mapInArrow(_overlaps, "doc_id long, item string, shared_words long")
-        .where(F.col("shared_words") >= least_shared)
+        .mapInArrow(lambda batches: _overlaps(batches, least_shared), "doc_id long, item string, shared_words long")
         .groupBy("doc_id", "item")
         .agg(F.max("shared_words").alias("shared_words"))
     )
