@@ -15,10 +15,11 @@ from loadkit.operators.partitioning import evaluate_once
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 SEPARATORS = r"[\x20\x09-\x0D]+"
-#: A line is common on a host if more than this share of the host's distinct texts have it ...
-COMMON_SHARE = 0.05
-#: ... and more texts than this.
+#: A line of several words is common on a host, whatever its size, if more distinct texts than this have it.
 COMMON_TEXTS = 20
+SEVERAL_WORDS = 3
+#: A shorter line must also be in more than this share of the host's distinct texts.
+COMMON_SHARE = 0.05
 #: A document is depleted if common lines held more than this share of its words.
 DEPLETED_SHARE = 0.5
 
@@ -117,10 +118,10 @@ def common_line_words(docs: DataFrame, share: float = COMMON_SHARE, texts: int =
     sizes = lines.groupBy("host").agg(F.countDistinct("content").alias("host_texts"))
     common = (
         lines.groupBy("host", "line")
-        .agg(F.countDistinct("content").alias("texts"))
+        .agg(F.countDistinct("content").alias("texts"), F.max("n").alias("n"))
         .where(F.col("texts") > texts)
         .join(sizes, "host")
-        .where(F.col("texts") > share * F.col("host_texts"))
+        .where((F.col("n") >= SEVERAL_WORDS) | (F.col("texts") > share * F.col("host_texts")))
         .select("host", "line")
     )
     return lines.join(common, ["host", "line"]).groupBy("host", "content").agg(F.sum("n").alias("common_words"))

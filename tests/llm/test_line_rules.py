@@ -54,5 +54,18 @@ def test_common_lines_deplete_documents(make_docs):
     assert sum(r.kept for r in line_rules.apply_line_rules(elsewhere).collect()) == 20
 
 
+def test_boilerplate_is_common_on_hosts_of_any_size(make_docs):
+    rng = random.Random(10)
+
+    def text(n):
+        return " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+
+    banner = text(40)
+    texts = {i: f"{banner}\nmenu\n{text(30)}" for i in range(30)} | {100 + i: text(60) for i in range(900)}
+    rows = {r.doc_id: r for r in line_rules.apply_line_rules(make_docs(texts)).collect()}
+    assert {i: r.kept for i, r in rows.items()} == {i: i >= 100 for i in texts}
+    assert {r.common_words for i, r in rows.items() if i < 100} == {40}  # one word needs a share of the host
+
+
 def test_empty_table(make_docs):
     assert line_rules.apply_line_rules(make_docs({})).collect() == []
