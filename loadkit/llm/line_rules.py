@@ -45,8 +45,8 @@ def line_statistics(docs: DataFrame) -> DataFrame:
 
     Counts: n_words, word_chars (characters in words), n_symbols (of ``#*$%&|<>``), n_dup_lines
     (lines with a word that equal an earlier line) and n_repeat_words (words in three-word
-    windows that occur twice or more). A null text counts as empty, a null source as a host of
-    its own.
+    windows that occur twice or more). ``text`` stays as it is. A null text counts as empty, a
+    null source as a host of its own.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     host = F.coalesce(F.col("source").cast("string"), F.lit(""))
@@ -55,6 +55,7 @@ def line_statistics(docs: DataFrame) -> DataFrame:
         docs,
         [
             "doc_id",
+            F.col("text").cast("string").alias("text"),
             host.alias("host"),
             F.xxhash64(text).alias("content"),
             (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
@@ -67,7 +68,7 @@ def line_statistics(docs: DataFrame) -> DataFrame:
     hashed = evaluate_once(
         first,
         [
-            *("doc_id", "host", "content", "n_symbols"),
+            *("doc_id", "text", "host", "content", "n_symbols"),
             F.size("words").cast("long").alias("n_words"),
             F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -98,7 +99,9 @@ def line_statistics(docs: DataFrame) -> DataFrame:
 
 
 def common_line_words(docs: DataFrame, share: float = COMMON_SHARE, texts: int = COMMON_TEXTS) -> DataFrame:
-    """``(host, content, common_words)``: words in lines that are common on the text's host.
+    """``(host, content, common_words, places)``: the lines that are common on the text's host.
+
+    ``common_words`` counts their words and ``places`` has their places in the text, from 0.
 
     Lines are compared in lower case, with digits and outer white space set aside. Copies of a
     text count as one, so copying alone makes no line common.
@@ -124,11 +127,28 @@ def common_line_words(docs: DataFrame, share: float = COMMON_SHARE, texts: int =
         .where((F.col("n") >= SEVERAL_WORDS) | (F.col("texts") > share * F.col("host_texts")))
         .select("host", "line")
     )
-    return lines.join(common, ["host", "line"]).groupBy("host", "content").agg(F.sum("n").alias("common_words"))
+    found = lines.join(common, ["host", "line"]).groupBy("host", "content")
+    return found.agg(F.sum("n").alias("common_words"), F.collect_list("place").alias("places"))
+
+
+def without_lines(text: Column, places: Column) -> Column:
+    """``text`` without the lines at ``places``; null places take nothing off."""
+    lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("i"), F.lit(0).alias("off"), line.alias("line")))
+    marks = F.transform(places, lambda i: F.struct(i.alias("i"), F.lit(1).alias("off"), F.lit("").alias("line")))
+    # sorting puts each mark right after the line that it takes off
+    ordered = F.sort_array(F.concat(lines, marks))
+    left = F.zip_with(
+        ordered,
+        F.slice(ordered, 2, F.size(ordered)),
+        lambda a, b: F.when((a["off"] == 0) & ~F.coalesce(a["i"] == b["i"], F.lit(False)), a["line"]),
+    )
+    return F.when(places.isNull(), text).otherwise(F.array_join(left, "\n"))
 
 
 def apply_line_rules(docs: DataFrame) -> DataFrame:
-    """The statistics of every row, ``common_words``, ``base_failed`` and ``kept``.
+    """The statistics of every row, ``common_words``, ``base_failed``, ``kept`` and the cleaned ``text``.
+
+    ``text`` lacks the lines that are common on its host; the counts are those of the whole text.
 
     A document fails the base rules with under 50 words, or if more than half of its words are
     in repeated windows. It is kept if it passes and common lines held no more than half of its
@@ -143,9 +163,10 @@ def apply_line_rules(docs: DataFrame) -> DataFrame:
         failed.alias("base_failed"),
         (~failed & (common <= DEPLETED_SHARE * F.col("n_words"))).alias("kept"),
         common.alias("common_words"),
+        without_lines(F.col("text"), F.col("places")).alias("text"),
     )
 
 
 def document_line_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Line and repetition rules for every document."""
-    return apply_line_rules(read_table(spark, folder, "documents"))
+    return apply_line_rules(read_table(spark, folder, "documents")).drop("text")

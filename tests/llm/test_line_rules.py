@@ -67,5 +67,18 @@ def test_boilerplate_is_common_on_hosts_of_any_size(make_docs):
     assert {r.common_words for i, r in rows.items() if i < 100} == {40}  # one word needs a share of the host
 
 
+def test_common_lines_are_taken_off(make_docs):
+    rng = random.Random(11)
+
+    def text(n):
+        return " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+
+    own = {i: f"{text(60)}\n\n  {text(60)} é" for i in range(30)}
+    texts = {i: f"Home | News | About {i:02}\n{t}\nall rights reserved\n" for i, t in own.items()}
+    texts |= {100: None, 101: "", 102: "a\n\nb\n"}
+    found = {r.doc_id: r.text for r in line_rules.apply_line_rules(make_docs(texts)).collect()}
+    assert found == {i: f"{t}\n" for i, t in own.items()} | {i: texts[i] for i in (100, 101, 102)}
+
+
 def test_empty_table(make_docs):
     assert line_rules.apply_line_rules(make_docs({})).collect() == []
