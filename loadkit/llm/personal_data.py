@@ -1,8 +1,9 @@
 """Personal data in texts: strict formats, and looser candidates judged by boosted trees.
 
 Generators propose every run of digits that could be a number of a person, with and without
-inner spaces, and every address-like string. Trees trained on made-up examples judge form and
-context, and a threshold calibrated on further examples selects what is added.
+inner spaces, every string in the usual forms of such numbers, and every address-like string.
+Proposals may overlap. Trees trained on made-up examples judge form and context, a threshold
+calibrated on further examples selects what is added, and the likeliest of overlapping ones stays.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadkit.llm import boosting
-from loadkit.llm.spans import find_spans, joined, labelled, outside
+from loadkit.llm.spans import SPANS, find_spans, joined, labelled, outside
 from loadkit.llm.tables import read_table
 from loadkit.operators.partitioning import evaluate_once
 
@@ -32,6 +33,16 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 #: Proposals of digits, with and without spaces inside, and of addresses written out in words.
 WIDE_NUMBER = r"(?<![0-9A-Za-z])[(]?[0-9][0-9\x20().:/-]{5,40}[0-9](?![0-9A-Za-z])"
 NARROW_NUMBER = r"(?<![0-9A-Za-z])[0-9][0-9().:/-]{5,40}[0-9](?![0-9A-Za-z])"
+#: Forms that are proposed on their own, as other numbers may stand right beside them.
+NUMBER_FORMS = tuple(
+    rf"(?<![0-9A-Za-z]){form}(?![0-9A-Za-z])"
+    for form in (
+        r"\([0-9]{3}\)[\x20.-]?[0-9]{3}[\x20.-][0-9]{4}",
+        r"[0-9]{3}[\x20.-][0-9]{3}[\x20.-][0-9]{4}",
+        r"[0-9]{3}[\x20.-][0-9]{2}[\x20.-][0-9]{4}",
+        r"[0-9]{4}[\x20.-][0-9]{3}[\x20.-][0-9]{4}",
+    )
+)
 SPELT_EMAIL = (
     r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{1,64}+\x20?[\[(]at[\])]\x20?[a-z0-9-]{1,64}+(?:(?:\x20?[\[(]dot[\])]\x20?|\.)[a-z0-9-]{1,64}+)+"
 )
@@ -93,6 +104,7 @@ def _made_up(rng: random.Random) -> tuple[str, str, int]:
         f"{digits(3)}-{digits(3)}-{digits(4)}",
         f"{digits(3)}-{digits(2)}-{digits(4)}",
         f"0{digits(3)} {digits(3)} {digits(4)}",
+        f"{digits(3)} {digits(3)} {digits(4)}",
     ]
     harmless = [
         f"{year}-{month:02}-{day:02}",
@@ -104,6 +116,9 @@ def _made_up(rng: random.Random) -> tuple[str, str, int]:
         f"978-{digits(1)}-{digits(4)}-{digits(4)}-{digits(1)}",
         digits(rng.randint(7, 12)),
         f"{digits(3)} {digits(3)} {digits(3)}",
+        # more than the number itself
+        f"{rng.choice(personal)} {rng.choice(personal)}",
+        f"{rng.choice(personal)} {year}-{month:02}-{day:02}",
     ]
     if rng.random() < 0.5:
         return rng.choice([cue, cue, plain]), rng.choice(personal), 1
@@ -126,17 +141,24 @@ def train(examples: int = 4000, seed: int = 12) -> tuple[list[boosting.Split], f
 
 
 def likely_spans(text: Column) -> Column:
-    """Candidates that the trees take for personal data; of overlapping ones, the widest."""
+    """Candidates that the trees take for personal data; of overlapping ones, the likeliest."""
     trees, threshold = train()
 
-    def personal(span: Column) -> Column:
+    def judged(span: Column) -> Column:
         before = F.substring(text, F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT)))
         features = [F.length(F.regexp_replace(span["match"], p, "")) for p in FEATURES.values()]
-        return boosting.log_odds_column(trees, [*features, before.rlike(CUES).cast("int")]) > threshold
-
-    wide = F.filter(find_spans(text, WIDE_NUMBER), personal)
-    narrow = F.filter(find_spans(text, NARROW_NUMBER), personal)
-    return F.concat(find_spans(text, SPELT_EMAIL, r"(?i)[\[(]at[\])]"), wide, outside(narrow, wide))
+        odds = boosting.log_odds_column(trees, [*features, before.rlike(CUES).cast("int")])
+        return F.struct((-odds).alias("rank"), (span["start"] - span["end"]).alias("size"), span.alias("span"))
+
+    def choose(chosen: Column, candidate: Column) -> Column:
+        span = candidate["span"]
+        taken = F.exists(chosen, lambda c: (c["start"] < span["end"]) & (span["start"] < c["end"]))
+        return F.when(taken, chosen).otherwise(F.concat(chosen, F.array(span)))
+
+    proposed = [find_spans(text, p) for p in (WIDE_NUMBER, NARROW_NUMBER, *NUMBER_FORMS)]
+    likely = F.filter(F.transform(F.array_distinct(F.concat(*proposed)), judged), lambda c: c["rank"] < -threshold)
+    numbers = F.aggregate(F.sort_array(likely), F.expr(f"cast(array() as {SPANS})"), choose)
+    return F.concat(find_spans(text, SPELT_EMAIL, r"(?i)[\[(]at[\])]"), F.sort_array(numbers))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

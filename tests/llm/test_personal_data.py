@@ -66,5 +66,18 @@ def test_trees_add_likely_numbers_only(make_docs):
     }
 
 
+def test_numbers_beside_other_numbers(make_docs):
+    numbers = {
+        "call {} 2024-03-01": ["(415) 555-0132"],
+        "phone: {} {}": ["0415 555 0132", "0416 555 0133"],
+        "tel. {} {} {}": ["415-555-0132", "415-555-0199", "(415) 555-0107"],
+        "my SSN is {} 2021-11-07": ["078-05-1120"],
+        "contact {} {}": ["415 555 0132", "415 555 0199"],
+    }
+    texts = {i: text.format(*found) for i, (text, found) in enumerate(numbers.items())}
+    rows = {r.doc_id: [s.match for s in r.likely] for r in personal_data.find_personal_data(make_docs(texts)).collect()}
+    assert rows == dict(enumerate(numbers.values()))
+
+
 def test_empty_table(make_docs):
     assert personal_data.find_personal_data(make_docs({})).collect() == []
