@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 
@@ -63,11 +64,23 @@ class PreTokenizer:
                 others += own[1:]
         return heads, others
 
-    def pre_tokens(self, stretch: str) -> list[str]:
-        """The pre-tokens of a stretch, given with the space before it if it has one."""
+    def pre_tokens(self, space: str, stretch: str) -> list[str]:
+        """The pre-tokens of a stretch, given with the space before it if there is one.
+
+        A word and the punctuation behind it are told by plain string methods, on either side of a
+        line break too; all else is left to the tokenizer's rules.
+        """
+        word = stretch.rstrip(string.punctuation)
+        if word.isalpha():
+            return [space + word, stretch[len(word) :]] if len(word) < len(stretch) else [space + word]
+        lines = stretch.split("\n")
+        if len(lines) > 1 and all(line and line == line.strip() for line in lines):
+            later = [p for line in lines[1:] for p in ("\n", *self.pre_tokens("", line))]
+            return self.pre_tokens(space, lines[0]) + later
         if stretch in self._marks:
             return [stretch]
-        return [stretch[a:b] for _, (a, b) in self._rules.pre_tokenize_str(stretch)]
+        whole = space + stretch
+        return [whole[a:b] for _, (a, b) in self._rules.pre_tokenize_str(whole)]
 
 
 def _distinct(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
@@ -85,7 +98,7 @@ def _distinct(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa
     def settle() -> None:
         for found, space in ((heads, ""), (others, " ")):
             for stretch, n in found.items():
-                for pre_token in splitter.pre_tokens(space + stretch):
+                for pre_token in splitter.pre_tokens(space, stretch):
                     counts[pre_token] += n
             found.clear()
 
@@ -114,33 +127,28 @@ def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.R
         )
 
 
-class _CommonPieces(dict):
-    """Pieces of each stretch in common pre-tokens; ``rare`` has the other pre-tokens of stretches with any."""
+class _CommonPieces:
+    """Adds up the pieces of common pre-tokens; stretches made of nothing else are remembered."""
 
     def __init__(self, splitter: PreTokenizer, common: dict[str, int], space: str):
-        super().__init__()
         self._splitter, self._common, self._space = splitter, common, space
-        self.rare: dict[str, list[str]] = {}
-
-    def __missing__(self, stretch: str) -> int:
-        if len(self) > REMEMBERED:
-            self.clear()
-        own = self._splitter.pre_tokens(self._space + stretch)
-        rare = [p for p in own if p not in self._common]
-        if rare:
-            self.rare[stretch] = rare
-        self[stretch] = pieces = sum(self._common.get(p, 0) for p in own)
-        return pieces
-
-    def count(self, stretches: list[str], rare: Counter[str]) -> int:
-        """The pieces in common pre-tokens; all others are added to ``rare``."""
-        total = sum(map(self.__getitem__, stretches))
+        self._known: dict[str, int] = {}
+
+    def count(self, stretches: list[str], others: list[str]) -> int:
+        """The pieces in common pre-tokens; all other pre-tokens are added to ``others``."""
+        known, common, total = self._known, self._common, 0
         for stretch in stretches:
-            if stretch in self.rare:
-                rare.update(self.rare[stretch])
-        if len(self.rare) > REMEMBERED:
-            self.rare.clear()
-            self.clear()
+            pieces = known.get(stretch)
+            if pieces is None:
+                pieces, before = 0, len(others)
+                for pre_token in self._splitter.pre_tokens(self._space, stretch):
+                    if pre_token in common:
+                        pieces += common[pre_token]
+                    else:
+                        others.append(pre_token)
+                if len(others) == before and len(known) < REMEMBERED:
+                    known[stretch] = pieces
+            total += pieces
         return total
 
 
@@ -154,8 +162,9 @@ def _frequencies(
         totals, names, counts, ends = [], [], [], [0]
         for text in batch.column("text"):
             heads, others = splitter.stretches(text.as_py())
-            rare: Counter[str] = Counter()
-            totals.append(first.count(heads, rare) + later.count(others, rare))
+            left: list[str] = []
+            totals.append(first.count(heads, left) + later.count(others, left))
+            rare = Counter(left)
             names += rare.keys()
             counts += rare.values()
             ends.append(len(names))

@@ -17,7 +17,7 @@ TEXTS = [
     None, "", " ", "  ", "   ", "\n", " \n", "\n \n", "a", " a", "a ", "a  b", "a   b", "a \nb", "a\n b", "a\n\n  b \t c",
     "it's we'll I'd 'twas ''s", "<|endoftext|>", "a <|endoftext|> b", "a\n <|endoftext|>  b<|endoftext|>", "<|endoftext",
     "naïve café, 123 456!? -- ...", "日本語のテキスト 漢字", "emoji 😀😀 and ‍ joiners", "a b   c", "x\x1f y \x1c z", "࢏\U00010940 new letters",
-    "word " * 3000, "z" * 20000, " " * 5000, "1234567890" * 500, "a\x00b \x00 c",
+    "word " * 3000, "z" * 20000, " " * 5000, "1234567890" * 500, "a\x00b \x00 c", "one\ntwo,\nthree's\n" * 4000, "x\n\ny\n",
 ]
 
 
