@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from loadkit.sources import csv as CSV
 from loadkit.sources.loads import counted_load
@@ -19,6 +19,8 @@ COUNTS_SCHEMA = StructType(
     [StructField("records_read", LongType()), StructField("records_written", LongType())]
 )
 
+LABEL_SCHEMA = StructType([StructField("id", IntegerType()), StructField("label", StringType())])
+
 
 def _root(spark: SparkSession, output_root: str | None, purpose: str) -> str:
     return output_root.rstrip("/") if output_root else new_folder(spark, purpose)
@@ -38,20 +40,22 @@ def write_csv_no_clobber(
 ) -> DataFrame:
     """Export jobs, then departments, under one name; the second lands beside the first.
 
-    Returns every row of both exports: ``export_no`` 1 or 2, ``id`` and ``label``.
+    Returns every row of both exports: ``export_no`` 1 or 2, ``id`` and ``label``. Labels come
+    back as they were, whatever quotes, commas, backslashes or line breaks they hold.
     """
     root = _root(spark, output_root, "exports")
-    first = CSV.write_csv_no_clobber(read_table(spark, tables, "jobs"), root, name)
-    second = CSV.write_csv_no_clobber(read_table(spark, tables, "departments"), root, name)
+
+    def export(table: str) -> str:
+        rows = CSV.mark_backslashes(read_table(spark, tables, table))
+        return CSV.write_csv_no_clobber(rows, root, name, **CSV.LOSSLESS_WRITE_OPTIONS)
+
+    first, second = export("jobs"), export("departments")
     if first == second:
         raise RuntimeError(f"second export overwrote {first}")
 
     def back(folder: str, number: int) -> DataFrame:
-        df = CSV.read_csv_raw(spark, folder, num_columns=2)
-        return df.select(
-            F.lit(number).cast("int").alias("export_no"),
-            F.col("_c0").try_cast("int").alias("id"),
-            F.col("_c1").alias("label"),
+        return CSV.read_csv_lossless(spark, folder, LABEL_SCHEMA).select(
+            F.lit(number).cast("int").alias("export_no"), "id", "label"
         )
 
     return back(first, 1).unionByName(back(second, 2))

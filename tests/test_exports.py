@@ -87,6 +87,15 @@ def test_no_clobber_keeps_first_export(spark, sf001, scratch):
     assert both.where("export_no = 2").count() == spark.read.parquet(f"{sf001}/departments.parquet").count()
 
 
+def test_no_clobber_keeps_labels_as_they_are(spark, scratch):
+    labels = ['VP "East", Asia', '"', 'a\\"b', "\\N", " padded ", "", None, "two\nlines", "x,y"]  # made up for the test
+    for table, column in (("jobs", "job"), ("departments", "department")):
+        rows = spark.createDataFrame(list(enumerate(labels)), f"id int, {column} string")
+        rows.write.parquet(f"{scratch}/in/{table}.parquet")
+    got = exports.write_csv_no_clobber(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    assert sorted(got) == [(n, i, label) for n in (1, 2) for i, label in enumerate(labels)]
+
+
 def test_counted_load(spark, odd, scratch):
     hires = spark.read.parquet(f"{odd}/hired_employees.parquet")
     read, written = counted_load(
