@@ -22,10 +22,11 @@ from loadkit.llm.tables import read_table
 from loadkit.operators.partitioning import evaluate_once
 
 _LOCAL = "[A-Za-z0-9._%+-]"
-#: A match may start only where its run of characters does, or where the last match ended.
-EMAIL = rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+#: A match may start only where its run of characters does, or where the last match ended. Repeated
+#: groups end in ``++``: they never need to give anything back, and so match texts of any length.
+EMAIL = rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
 IP = r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]+){3}"
-CARD = r"[0-9](?:[\x20-]?[0-9])+"
+CARD = r"[0-9](?:[\x20-]?[0-9])++"
 CARD_GATE = r"[0-9](?:[\x20-]?[0-9]){11}"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -44,7 +45,7 @@ NUMBER_FORMS = tuple(
     )
 )
 SPELT_EMAIL = (
-    r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{1,64}+\x20?[\[(]at[\])]\x20?[a-z0-9-]{1,64}+(?:(?:\x20?[\[(]dot[\])]\x20?|\.)[a-z0-9-]{1,64}+)+"
+    r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{1,64}+\x20?[\[(]at[\])]\x20?[a-z0-9-]{1,64}+(?:(?:\x20?[\[(]dot[\])]\x20?|\.)[a-z0-9-]{1,64}+)++"
 )
 #: Words before a number that say whose it is.
 CUES = r"(?i)(?:phone|tel|call|fax|mobile|cell|contact|ssn|social security|passport|card|account|iban|born|dob)\W{0,3}(?:\w+\W{1,3})?$"

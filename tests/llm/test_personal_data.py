@@ -81,3 +81,11 @@ def test_numbers_beside_other_numbers(make_docs):
 
 def test_empty_table(make_docs):
     assert personal_data.find_personal_data(make_docs({})).collect() == []
+
+
+def test_very_long_texts(make_docs):
+    # made up for the test: more digits, domain parts and spelt-out dots than any real text has
+    texts = {1: "7" * 1_000_000, 2: "a@b" + ".c" * 100_000, 3: "a [at] b" + " [dot] c" * 50_000, 4: "1 2-" * 100_000}
+    rows = {r.doc_id: r for r in personal_data.find_personal_data(make_docs(texts)).collect()}
+    assert [len(rows[i].email) for i in texts] == [0, 1, 0, 0]
+    assert rows[2].email[0].end == len(texts[2]) and not any(r.card for r in rows.values())
