@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,40 +26,41 @@ ENTROPY_CLASSES = {"[0-9a-fA-F]+": 3.0, "[A-Za-z0-9]+": 3.7, "[A-Za-z0-9+/_=-]+"
 ALLOWED = (
     "[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     "(?i)[0-9+/_=-]*abcdefghijklmnopqrstuvwxyz[0-9a-z+/_=-]*",
-    "([A-Za-z]*|[0-9]*)([+/_=-]+([A-Za-z]*|[0-9]*))*",
+    "(?!.*(?:[A-Za-z][0-9]|[0-9][A-Za-z])).*",
 )
 
 
 def peak_entropy(string: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits per character, of any window of an ASCII string.
 
-    Counts per character move along with the window: each step adds the character that enters
-    and takes away the one that leaves, and adjusts the sum of ``n * log2(n)`` for those two.
+    Counts per character move along with the window: each step takes away the character that leaves
+    and adds the one that enters, and adjusts the sum of ``n * log2(n)`` for those two. Only their
+    counts are needed, and they are read from the window itself, so the time grows with the length.
     """
-    terms = F.expr(f"transform(sequence(0, {window + 1}), n -> if(n = 0, 0D, n * log2(n)))")
-
-    def code(place: Column) -> Column:
-        return F.ascii(F.substring(string, place, F.lit(1)))
-
-    def step(state: Column, place: Column) -> Column:
-        enters, leaves = code(place), F.when(place > window, code(place - window)).otherwise(-1)
-        gained, lost = state["n"][enters], F.when(leaves >= 0, F.get(state["n"], leaves)).otherwise(0)
-        change = terms[gained + 1] - terms[gained]
-        change += F.when(lost > 0, terms[F.greatest(lost - 1, F.lit(0))] - terms[lost]).otherwise(0.0)
-        total = F.when(enters == leaves, state["sum"]).otherwise(state["sum"] + change)
-        counts = F.transform(
-            state["n"], lambda n, i: n + (i == enters).cast("int") - (i == leaves).cast("int")
-        )
-        entropy = F.lit(window).cast("double")
-        bits = F.log2(entropy) - total / window
-        best = F.when(place >= window, F.greatest(state["best"], bits)).otherwise(state["best"])
-        return F.struct(counts.alias("n"), total.alias("sum"), best.alias("best"))
-
-    start = F.struct(
-        F.array_repeat(F.lit(0), 128).alias("n"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("best")
-    )
-    places = F.sequence(F.lit(1), F.length(string))
-    return F.aggregate(places, start, step, lambda state: state["best"])
+    terms = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 1)])
+
+    def peak(codes: Column) -> Column:
+        """``codes`` begins with a window of zeros, which leave one by one as characters enter."""
+
+        def times(code: Column, begin: Column, length: int) -> Column:
+            return F.size(F.filter(F.slice(codes, begin, F.lit(length)), lambda other: other == code))
+
+        def step(state: Column, place: Column) -> Column:
+            lost = times(F.get(codes, place - 1), place, window)
+            gained = times(F.get(codes, place + window - 1), place + 1, window - 1)
+            change = terms[lost - 1] - terms[lost] + terms[gained + 1] - terms[gained]
+            total = state["sum"] + change
+            best = F.when(place >= window, F.greatest(state["best"], math.log2(window) - total / window))
+            return F.struct(total.alias("sum"), best.otherwise(state["best"]).alias("best"))
+
+        start = F.struct(terms[window].alias("sum"), F.lit(0.0).alias("best"))
+        places = F.sequence(F.lit(1), F.size(codes) - window)
+        return F.aggregate(places, start, step, lambda state: state["best"])
+
+    characters = F.filter(F.split(string, ""), lambda c: c != "")
+    codes = F.concat(F.array_repeat(F.lit(0), window), F.transform(characters, lambda c: F.ascii(c)))
+    # inside a function of its own, the characters are worked out once and not at every step
+    return F.get(F.transform(F.array(codes), peak), F.lit(0))
 
 
 def high_entropy_spans(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:
