@@ -6,13 +6,14 @@ time in vectorised steps and not in loops over characters or words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-CHUNK_CHARS = 1_000_000
+#: Characters worked on at a time. Temporary arrays are a few dozen times as large and stay small at this size.
+CHUNK_CHARS = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _IS_SPACE = np.zeros(33, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -27,19 +28,28 @@ def text_chunks(
     ``starts`` has one offset more than there are rows. A null is an empty text. A text
     longer than the limit is never cut: it gets a chunk of its own.
     """
-    values = texts.to_pylist()
-    first = 0
-    while first < len(values):
-        last, size = first, 0
-        while last < len(values) and (last == first or size + len(values[last] or "") <= limit):
-            size += len(values[last] or "")
-            last += 1
-        rows = [value or "" for value in values[first:last]]
+    for first, rows in row_runs(texts, limit, len):
         codes = np.frombuffer("".join(rows).encode("utf-32-le", "surrogatepass"), np.uint32)
         starts = np.zeros(len(rows) + 1, np.int64)
         np.cumsum([len(row) for row in rows], out=starts[1:])
-        yield first, last, codes, starts
-        first = last
+        yield first, first + len(rows), codes, starts
+
+
+def row_runs(texts: pa.Array, limit: int, size: Callable[[str], int]) -> Iterator[tuple[int, list[str]]]:
+    """``(first row, texts)`` for runs of rows with a total ``size`` of at most ``limit``, or one larger row.
+
+    Only one run at a time is turned into Python strings.
+    """
+    first, rows, held = 0, [], 0
+    for number, value in enumerate(texts):
+        text = value.as_py() or ""
+        if rows and held + size(text) > limit:
+            yield first, rows
+            first, rows, held = number, [], 0
+        rows.append(text)
+        held += size(text)
+    if rows:
+        yield first, rows
 
 
 def lower_ascii(codes: np.ndarray) -> np.ndarray:
@@ -90,7 +100,7 @@ def words(codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return begins, ends, np.searchsorted(begins, starts)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base modulo 2**64 and their inverses."""
     with np.errstate(over="ignore"):
@@ -113,8 +123,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def span_hashes(codes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of each span ``codes[begin:end]``; equal spans hash alike wherever they lie."""
-    size = 1 << max(20, int(len(codes)).bit_length())
-    up, down = _powers(size)
+    up, down = _powers(1 << max(18, int(len(codes)).bit_length()))
     with np.errstate(over="ignore"):
         sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum((codes + np.uint64(1)) * up[: len(codes)], out=sums[1:])
@@ -125,7 +134,7 @@ def gram_hashes(codes: np.ndarray, size: int) -> np.ndarray:
     """64-bit hash of every string of ``size`` characters in ``codes``."""
     if len(codes) < size:
         return np.zeros(0, np.uint64)
-    up, down = _powers(1 << max(20, int(len(codes)).bit_length()))
+    up, down = _powers(1 << max(18, int(len(codes)).bit_length()))
     with np.errstate(over="ignore"):
         sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum((codes + np.uint64(1)) * up[: len(codes)], out=sums[1:])

@@ -27,8 +27,8 @@ from loadkit.llm.tables import materialize, read_table
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 VOCABULARY = "word_bpe_49k.json"
-#: Words whose ids a task remembers.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose ids a task remembers; frequent ones are among the first so many.
+REMEMBERED_WORDS = 250_000
 #: Places written into one row of the plan before it is spread over the cluster.
 _PLAN_ROW = 100_000
 
@@ -48,14 +48,15 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
         split = [_fold(text).replace("\n", " ").split(" ") for text in texts]
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known = {}
         # A full stop or comma after a letter is a token of its own, so "word," needs only "word".
         new = {w for w in set().union(*split) if w not in self._known}
         closed = {w for w in new if w[-1:] in {".", ","} and w[-2:-1].lower().isalpha()}
         self._learn({w[:-1] for w in closed} | (new - closed) | {".", ","})
         self._known.update((w, self._known[w[:-1]] + self._known[w[-1]]) for w in closed)
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        found = [b"".join(map(self._known.__getitem__, words)) for words in split]
+        while len(self._known) > REMEMBERED_WORDS:
+            self._known.popitem()  # the last word learned
+        return found
 
     def _learn(self, words: set[str]) -> None:
         ordered = [word for word in words if word not in self._known]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadkit.llm import bitmap
-from loadkit.llm.arrays import CHUNK_CHARS, gram_hashes, mix, span_hashes
+from loadkit.llm.arrays import CHUNK_CHARS, gram_hashes, mix, row_runs, span_hashes
 from loadkit.llm.tables import materialize, read_table
 
 LENGTH = 200
@@ -33,16 +33,9 @@ RUN_SCHEMA = "anchor long, run long, doc_id long, content long, start long, n lo
 
 def _byte_chunks(texts: pa.Array) -> Iterator[tuple[int, bytes, np.ndarray]]:
     """Runs of rows as ``(first row, bytes end to end, where each begins)``."""
-    values = [(text or "").encode() for text in texts.to_pylist()]
-    first = 0
-    while first < len(values):
-        last, size = first + 1, len(values[first])
-        while last < len(values) and size + len(values[last]) <= CHUNK_CHARS:
-            size += len(values[last])
-            last += 1
-        starts = np.concatenate([[0], np.cumsum([len(v) for v in values[first:last]])])
-        yield first, b"".join(values[first:last]), starts
-        first = last
+    for first, rows in row_runs(texts, CHUNK_CHARS, len):
+        values = [text.encode() for text in rows]
+        yield first, b"".join(values), np.concatenate([[0], np.cumsum([len(v) for v in values])])
 
 
 def _least(values: np.ndarray) -> np.ndarray:
