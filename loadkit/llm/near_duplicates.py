@@ -23,8 +23,10 @@ from loadkit.llm.tables import materialize, read_table
 
 BANDS, BAND_ROWS = 25, 4
 UNIVERSE = 1 << 20
-#: Shingles compared by one task at a time; larger groups of candidates are split.
+#: Shingles held by one task at a time; larger groups of candidates are split.
 TASK_SHINGLES = 2_000_000
+#: Documents times shingles in one part of a group: what comparing all its pairs would take.
+TASK_COMPARISONS = 4_000_000_000
 #: Bits in the map of candidate ids that tasks receive (1 MB, whatever the corpus).
 MAP_BITS = 1 << 23
 
@@ -116,49 +118,49 @@ def _candidate_sets(
 
 
 def _linked(
-    flat: np.ndarray, starts: np.ndarray, i: int, others: int, threshold: int
+    flat: np.ndarray, starts: np.ndarray, i: int, others: np.ndarray, threshold: int
 ) -> np.ndarray:
-    """Which sets from number ``others`` on are linked with set ``i``, by exact counts."""
+    """Which of the sets numbered ``others`` are linked with set ``i``, by exact counts."""
     sizes = np.diff(starts)
-    member = np.zeros(int(flat.max()) + 1, np.int32)
-    member[flat[starts[i] : starts[i + 1]]] = 1
-    begin = starts[others]
-    shared = np.add.reduceat(member[flat[begin:]], starts[others:-1] - begin)
-    union = sizes[i] + sizes[others:] - shared
-    return others + np.flatnonzero(100 * shared >= threshold * union)
+    own, lengths = flat[starts[i] : starts[i + 1]], sizes[others]
+    begins = np.cumsum(lengths) - lengths
+    places = np.arange(lengths.sum()) + np.repeat(starts[others] - begins, lengths)
+    shared = np.add.reduceat(_members(own, flat[places]), begins)
+    return others[100 * shared >= threshold * (len(own) + lengths - shared)]
+
+
+def _members(own: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """1 for each value that is in the sorted set ``own``, else 0."""
+    places = np.minimum(np.searchsorted(own, values), len(own) - 1)
+    return (own[places] == values).astype(np.int64)
 
 
 def _link_group(group: pa.Table, threshold: int) -> pa.Table:
     """A spanning forest of the links in one group of candidate documents.
 
-    Visitors (members of other parts of a split group) are compared with residents only;
-    documents that already share a component need no further link.
+    Visitors (members of other parts of a split group) are compared with residents only. Documents
+    that already share a component need no further link and aren't compared, so a group of copies
+    takes time in proportion to its size.
     """
     group = group.sort_by([("visitor", "descending"), ("id", "ascending")])
     ids = group["id"].to_numpy()
     sets = [np.frombuffer(x, np.uint64) for x in group["shingles"].to_pylist()]
     starts = np.concatenate([[0], np.cumsum([len(x) for x in sets])])
-    flat = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    flat = np.concatenate(sets)
     visitors = int(group["visitor"].to_numpy().sum())
-    first: dict[int, int] = {}
-    root = [first.setdefault(c, i) for i, c in enumerate(group["component"].to_pylist())]
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
+    component = np.unique(group["component"].to_numpy(), return_inverse=True)[1]
 
     left, right = [], []
     for i in range(visitors or len(ids) - 1):
-        others = visitors or i + 1
-        if others < len(ids):
-            for j in _linked(flat, starts, i, others, threshold):
-                a, b = find(i), find(int(j))
-                if a != b:
-                    root[b] = a
-                    left.append(ids[i])
-                    right.append(ids[j])
+        later = visitors or i + 1
+        others = later + np.flatnonzero(component[later:] != component[i])
+        if not len(others):
+            continue
+        found = _linked(flat, starts, i, others, threshold)
+        joined, first = np.unique(component[found], return_index=True)
+        left += [ids[i]] * len(first)
+        right += ids[found[first]].tolist()
+        component[np.isin(component, joined)] = component[i]
     return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
 
 
@@ -208,9 +210,10 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, threshold: int =
     hubs = buckets.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("top"))
     pairs = buckets.join(hubs.where("hub < top"), "key").select("hub", "id", "n_shingles").distinct()
     pairs = materialize(pairs, "candidates")
-    parts = pairs.groupBy("hub").agg(
-        F.ceil(F.sum("n_shingles") / TASK_SHINGLES).cast("int").alias("parts")
-    )
+    # each of p parts has a p-th of the documents and of the shingles
+    shingles = F.sum("n_shingles")
+    parts = F.greatest(shingles / TASK_SHINGLES, F.sqrt(F.count("*") * (shingles / TASK_COMPARISONS)))
+    parts = pairs.groupBy("hub").agg(F.ceil(parts).cast("int").alias("parts"))
     members = pairs.join(parts, "hub").select(
         "hub",
         "id",
@@ -275,15 +278,18 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
-    """``docs`` with one document left of each group of near duplicates: the smallest id.
+    """``docs`` with one row left of each group of near duplicates: one with the smallest id.
 
-    Rows that repeat both id and text become one. Rows without an id stay.
+    Rows are compared one by one, so rows that repeat an id with other texts are judged by their
+    texts. Rows without an id stay, and so do rows without words.
     """
-    found = materialize(near_duplicate_components(docs, width, threshold), "components")
-    gone = found.where("not kept").select("doc_id").distinct()
-    left = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
-    repeated = found.groupBy("doc_id").count().where("count > 1 and doc_id is not null")
-    if repeated.isEmpty():
-        return left
-    once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return left.join(repeated, "doc_id", "left_anti").unionByName(once.select(*docs.columns))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("key"))
+    rows = materialize(rows, "numbered-rows")
+    known = rows.where("row.doc_id is not null")
+    texts = known.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text"))
+    found = near_duplicate_components(texts, width, threshold).select(F.col("doc_id").alias("key"), "component_id")
+    ids = known.select("key", F.col("row.doc_id").alias("doc_id"))
+    found = materialize(found.join(ids, "key"), "components")
+    first = found.groupBy("component_id").agg(F.min(F.struct("doc_id", "key"))["key"].alias("first"))
+    gone = found.join(first, "component_id").where("key <> first").select("key")
+    return rows.join(gone, "key", "left_anti").select(*[F.col("row")[c].alias(c) for c in docs.columns])

@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from loadkit.llm import near_duplicates
 
@@ -104,3 +107,22 @@ def test_drop_keeps_one_of_each_group(make_docs):
     left = near_duplicates.drop_near_duplicates(make_docs(rows))
     assert sorted((r.doc_id or 0) for r in left.collect()) == [0, 2, 5]
     assert left.columns == make_docs({}).columns
+
+
+def test_rows_that_repeat_an_id_are_judged_by_their_texts(make_docs):
+    a, b = "a b c d e f g h i j", "k l m n o p q r s t"
+    left = near_duplicates.drop_near_duplicates(make_docs([(3, a), (5, a), (5, b), (4, ""), (4, None)]))
+    assert sorted((r.doc_id, r.text) for r in left.select("doc_id", F.coalesce("text", F.lit("-")).alias("text")).collect()) == [
+        (3, a), (4, ""), (4, "-"), (5, b),
+    ]
+
+
+def test_a_large_group_of_near_copies_takes_linear_time():
+    """With all pairs compared, this group would take hours."""
+    rng = np.random.default_rng(1)
+    base = np.sort(rng.integers(0, 2**63, 40).astype(np.uint64))
+    sets = [np.sort(np.append(np.delete(base, i % 40), np.uint64(i))).tobytes() for i in range(100_000)]
+    ids = list(range(len(sets)))
+    group = pa.table({"id": ids, "shingles": pa.array(sets, pa.binary()), "visitor": [False] * len(ids), "component": ids})
+    links = near_duplicates._link_group(group, 80)
+    assert len(links) == len(ids) - 1
