@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
 
-import numpy as np
 import pytest
 
 from loadkit.llm import quality, toxicity
@@ -63,7 +63,52 @@ def test_odd_texts_get_defined_scores(spark, make_docs, toxic_model):
     assert quality.score_quality(empty, quality.train(empty, labels.limit(0))).collect() == []
 
 
-def test_kneser_ney_probabilities_sum_to_one():
-    counts = np.random.default_rng(1).integers(0, 3, (4, 4, 4, 4)).astype(np.float32)
-    lower = np.full(4, 0.25)
-    assert np.allclose(toxicity._interpolate(counts, lower).sum(axis=-1), 1, atol=1e-5)
+def test_a_toxic_phrase_of_ordinary_words_is_found(spark, make_docs):
+    """Every word is as frequent in either class; only two of them in a row tell toxic texts."""
+
+    def texts(seed):
+        rng = random.Random(seed)
+        found = {}
+        for i in range(600):
+            words = rng.choices([f"{a}{b}" for a in "bdfgklmn" for b in ("a", "e", "i", "o", "u", "an", "el")], k=60)
+            words[10:10] = ["pack", "up"] if i % 4 == 0 else ["up", "pack"]
+            found[i] = " ".join(words)
+        return found
+
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id long, label int")
+    model = toxicity.train(make_docs(texts(1)), labels)
+    scores = toxicity.score_toxicity(make_docs(texts(2)), model).collect()
+    assert sum((r.score >= 0.3) == (r.doc_id % 4 == 0) for r in scores) == 600
+
+
+def test_weights_equal_their_definition(spark):
+    """Chances of both classes, worked out one by one from a small table of counts."""
+    rng = random.Random(6)
+    single = {w: (rng.randint(0, 300), rng.randint(0, 300)) for w in range(2, 16)}
+    pairs = {(v, w): (rng.randint(0, 60), rng.randint(0, 60)) for v in single for w in single if rng.random() < 0.6}
+    rows = [(w, *n) for w, n in single.items()] + [((v << 32) + w, *n) for (v, w), n in pairs.items()]
+    counts = spark.createDataFrame(rows, "key long, ordinary long, toxic long")
+    found = {r.key: r.weight for r in toxicity.expression_weights(counts).collect()}
+
+    sizes = [sum(n[c] for n in single.values()) for c in (0, 1)]
+    freed = 0.75 * len(single) / sum(sizes)
+
+    def differs(n):
+        expected = [sum(n) * size / sum(sizes) for size in sizes]
+        return 2 * sum(x * math.log(x / e) for x, e in zip(n, expected, strict=True) if x) > 16
+
+    def chances(w):
+        shared = sum(1 for _, x in pairs if x == w) / len(pairs)
+        if not differs(single[w]):
+            return [shared, shared]
+        return [(1 - freed) * max(n - 0.75, 0) / size + freed * shared for n, size in zip(single[w], sizes, strict=True)]
+
+    want = {w: math.log(chances(w)[1] / chances(w)[0]) for w in single if differs(single[w])}
+    for (v, w), n in pairs.items():
+        row = [m for (x, _), m in pairs.items() if x == v]
+        totals = [sum(m[c] for m in row) for c in (0, 1)]
+        if differs(n) and all(totals):
+            spared = 0.75 * len(row) / sum(totals)
+            o, t = ((1 - spared) * max(x - 0.75, 0) / size + spared * p for x, size, p in zip(n, totals, chances(w), strict=True))
+            want[(v << 32) + w] = math.log(t / o) - math.log(chances(w)[1] / chances(w)[0])
+    assert len(want) > 20 and found == pytest.approx(want)
