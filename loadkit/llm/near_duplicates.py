@@ -291,5 +291,5 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -
     ids = known.select("key", F.col("row.doc_id").alias("doc_id"))
     found = materialize(found.join(ids, "key"), "components")
     first = found.groupBy("component_id").agg(F.min(F.struct("doc_id", "key"))["key"].alias("first"))
-    gone = found.join(first, "component_id").where("key <> first").select("key")
+    gone = found.join(first, F.col("key") == F.col("first"), "left_anti").select("key")
     return rows.join(gone, "key", "left_anti").select(*[F.col("row")[c].alias(c) for c in docs.columns])

@@ -24,10 +24,11 @@ from loadkit.llm.tables import materialize, read_table
 
 LENGTH = 200
 ANCHOR_LENGTH = 100
-WIDTH = LENGTH - ANCHOR_LENGTH + 1  # strings of the anchor's length in one stretch
 MAP_BITS = 1 << 26
-#: Bytes of text that one suffix array covers; an anchor with more is settled by counting hashes.
+#: Bytes of text that one suffix array covers at most, if the runs under one anchor can be told apart.
 BLOCK_BYTES = 1_000_000
+#: Runs under an anchor with more text are cut into shorter ones under anchors of these lengths, one after the other.
+FINER_ANCHORS = (150, 175, 188)
 RUN_SCHEMA = "anchor long, run long, doc_id long, content long, start long, n long, periodic boolean"
 
 
@@ -38,26 +39,26 @@ def _byte_chunks(texts: pa.Array) -> Iterator[tuple[int, bytes, np.ndarray]]:
         yield first, b"".join(values), np.concatenate([[0], np.cumsum([len(v) for v in values])])
 
 
-def _least(values: np.ndarray) -> np.ndarray:
-    """The least value in every window of ``WIDTH``, joined from both sides of block borders."""
-    blocks = np.concatenate([values, np.full(-len(values) % WIDTH, 2**64 - 1, np.uint64)]).reshape(-1, WIDTH)
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least value in every window of ``width``, joined from both sides of block borders."""
+    blocks = np.concatenate([values, np.full(-len(values) % width, 2**64 - 1, np.uint64)]).reshape(-1, width)
     left = np.minimum.accumulate(blocks, axis=1).ravel()
     right = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(right[: len(values) - WIDTH + 1], left[WIDTH - 1 : len(values)])
+    return np.minimum(right[: len(values) - width + 1], left[width - 1 : len(values)])
 
 
-def _runs(data: bytes, starts: np.ndarray) -> dict[str, np.ndarray]:
+def _runs(data: bytes, starts: np.ndarray, anchor_length: int = ANCHOR_LENGTH) -> dict[str, np.ndarray]:
     """For each run: its ``anchor``, a hash of all its bytes (``run``), its first stretch, the
     number of stretches, and whether the anchor recurs in one of them (``periodic``)."""
     codes = np.frombuffer(data, np.uint8).astype(np.uint32)
     if len(codes) < LENGTH:
         codes, starts = np.zeros(LENGTH, np.uint32), np.zeros(1, np.int64)
-    hashes = gram_hashes(codes, ANCHOR_LENGTH)
+    hashes, width = gram_hashes(codes, anchor_length), LENGTH - anchor_length + 1
     # The last seven bits hold the place, counted up in one pass and down in the other. Both
     # passes find the same place unless the least hash occurs twice.
     place = np.arange(len(hashes), dtype=np.uint64) & np.uint64(127)
     hashes &= ~np.uint64(127)
-    up, down = _least(hashes | place), _least(hashes | (np.uint64(127) - place))
+    up, down = _least(hashes | place, width), _least(hashes | (np.uint64(127) - place), width)
     recurs = (up & np.uint64(127)) + (down & np.uint64(127)) != 127
     anchors = up & ~np.uint64(127)
 
@@ -173,23 +174,77 @@ def _search_block(block: pa.Table) -> pa.Table:
     )
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A hash for every stretch of each run."""
+def _finer_runs(batches: Iterator[pa.RecordBatch], anchor_length: int) -> Iterator[pa.RecordBatch]:
+    """Cut runs into shorter ones with longer anchors, or into single stretches at the full length.
+
+    Of equal runs in a batch only one keeps its ``bytes``, to be compared with others elsewhere; all
+    of them are ``repeated``. So text that repeats itself doesn't grow when it is cut up.
+    """
     for batch in batches:
         for row, (data, n) in enumerate(zip(batch.column("bytes").to_pylist(), batch.column("n").to_pylist(), strict=True)):
-            hashes = gram_hashes(np.frombuffer(data, np.uint8).astype(np.uint32), LENGTH)
-            rows = pa.array(np.full(n, row))
+            if anchor_length < LENGTH:
+                runs = _runs(data, np.array([0, len(data)]), anchor_length)
+                anchors, begins, sizes = runs["anchor"], runs["start"], runs["n"]
+            else:
+                anchors = gram_hashes(np.frombuffer(data, np.uint8).astype(np.uint32), LENGTH)
+                begins, sizes = np.arange(n), np.ones(n, np.int64)
+            first: dict[bytes, int] = {}
+            own = [data[b : b + n + LENGTH - 1] for b, n in zip(begins.tolist(), sizes.tolist(), strict=True)]
+            same = np.array([first.setdefault(part, i) for i, part in enumerate(own)], np.int64)
+            repeated = np.bincount(same, minlength=len(own))[same] > 1
+            rows = pa.array(np.full(len(own), row))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(hashes.view(np.int64)),
-                    batch.column("doc_id").take(rows),
-                    batch.column("content").take(rows),
-                    pa.array(np.arange(n) + batch.column("start")[row].as_py()),
+                    pa.array(anchors.view(np.int64)),
+                    *(batch.column(c).take(rows) for c in ("doc_id", "content")),
+                    pa.array(begins + batch.column("start")[row].as_py()),
+                    pa.array(sizes),
+                    pa.array(repeated),
+                    pa.array([part if same[i] == i else None for i, part in enumerate(own)], pa.binary()),
                 ],
-                names=["stretch", "doc_id", "content", "start"],
+                names=["anchor", "doc_id", "content", "start", "n", "repeated", "bytes"],
             )
 
 
+def _search(texts: DataFrame) -> DataFrame:
+    """The repeated stretches in the runs of ``texts``, by suffix arrays over whole anchors."""
+    blocks = 1 + (texts.agg(F.sum(F.length("bytes"))).first()[0] or 0) // max(1, BLOCK_BYTES // 4)
+    block = F.pmod(F.xxhash64("anchor"), F.lit(blocks)).alias("block")
+    return texts.groupBy(block).applyInArrow(_search_block, "doc_id long, content long, start long, n long")
+
+
+def _search_open_runs(texts: DataFrame) -> DataFrame:
+    """The repeated stretches in runs that share an anchor and differ, however many share it.
+
+    ``texts`` has each run's ``bytes`` and the ``anchor_bytes`` of all runs under its anchor. Equal
+    stretches stay under one anchor whatever the anchor's length. So the runs of a very common
+    anchor are cut up under longer anchors until few enough share one. Stretches that still are too
+    many then differ in nothing, and are grouped by their bytes.
+    """
+    fields = ("doc_id", "content", "start", "n")
+    few = F.col("anchor_bytes") <= BLOCK_BYTES
+    found = _search(texts.where(few))
+    large = texts.where(~few)
+    for anchor_length in (*FINER_ANCHORS, LENGTH):
+        if large.isEmpty():
+            return found
+        finer = large.mapInArrow(
+            lambda b, size=anchor_length: _finer_runs(b, size),
+            "anchor long, doc_id long, content long, start long, n long, repeated boolean, bytes binary",
+        )
+        finer = materialize(finer, "finer-runs")
+        found = found.union(finer.where("repeated").select(*fields))
+        finer = finer.where("bytes is not null").drop("repeated")
+        if anchor_length == LENGTH:
+            again = finer.groupBy("bytes").count().where("count > 1").select("bytes")
+            return found.union(finer.join(again, "bytes").select(*fields))
+        sizes = finer.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("anchor_bytes"))
+        finer = materialize(finer.join(sizes, "anchor"), "finer-texts")
+        found = found.union(_search(finer.where(few)))
+        large = finer.where(~few)
+    return found
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """``(doc_id, content, start, n)``: stretches of ``LENGTH`` bytes that also begin elsewhere.
 
@@ -226,19 +281,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     chosen = pool.select(*[F.col(c).alias(f"chosen_{c}") for c in key], F.col("bytes").alias("anchor_bytes"))
     same = [F.col(c).eqNullSafe(F.col(f"chosen_{c}")) for c in key]  # a row without an id may stand for its copies
     texts = materialize(texts.join(chosen, same).select(*texts.columns, "anchor_bytes"), "open-texts")
-    blocks = 1 + (texts.agg(F.sum(F.length("bytes"))).first()[0] or 0) // (BLOCK_BYTES // 4)
-    fields = "doc_id long, content long, start long, n long"
-    searched = (
-        texts.where(F.col("anchor_bytes") <= BLOCK_BYTES)
-        .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(blocks)).alias("block"))
-        .applyInArrow(_search_block, fields)
-    )
-    stretches = texts.where(F.col("anchor_bytes") > BLOCK_BYTES).mapInArrow(
-        _stretches, "stretch long, doc_id long, content long, start long"
-    )
-    again = stretches.groupBy("stretch").count().where("count > 1").select("stretch")
-    counted = stretches.join(again, "stretch").select("doc_id", "content", "start", F.lit(1).cast("long").alias("n"))
-    return whole.union(searched).union(counted)
+    return whole.union(_search_open_runs(texts))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -59,6 +59,22 @@ def test_text_that_repeats_at_once(make_docs, monkeypatch, block):
     assert found == brute_force(texts)
 
 
+@pytest.mark.parametrize("block", [1, 20_000])
+def test_a_very_common_passage_in_many_surroundings(make_docs, monkeypatch, block):
+    """Its runs are too many for one suffix array, and neighbours of the passage are shared by some."""
+    monkeypatch.setattr(repeated_strings, "BLOCK_BYTES", block)
+    rng = random.Random(7)
+    passage = "".join(rng.choices("abcdefgh ", k=150))
+    edges = ["".join(rng.choices("abcdefgh ", k=90)) for _ in range(12)]
+    texts = [
+        (i, rng.choice(edges)[rng.randint(0, 60) :] + passage + rng.choice(edges)[: rng.randint(0, 90)] + str(rng.random()))
+        for i in range(200)
+    ]
+    rows = repeated_strings.remove_repeated_strings(make_docs(texts)).collect()
+    found = sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows), key=str)
+    assert found == brute_force(texts)
+
+
 def test_passages_shared_with_rows_without_an_id(make_docs):
     rng = random.Random(6)
 
