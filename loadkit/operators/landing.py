@@ -383,3 +383,53 @@ def repeated_files(lines: DataFrame) -> DataFrame:
     firsts = summaries.groupBy(*content).agg(F.min(F.struct("landed_at", "file_name")).alias("_first"))
     files = summaries.join(firsts, content).select("file_name", F.col("_first.file_name").alias("same_as"))
     return files.where("file_name <> same_as")
+
+
+def rollback_plan(lines: DataFrame) -> DataFrame:
+    """Per current hire that would vanish or change without the file of its last record: what to do.
+
+    ``delete`` the hire if no other file has an accepted record of its id, else ``restore`` the
+    values of its last record in another file, ``restored_from``. Hires whose values would stay the
+    same have no row. So the rows of one ``file_name`` take exactly that file back.
+    """
+    values = HIRE_COLUMNS[1:]
+    by_file = latest_per_key(accepted_hires(lines), ["id", "file_name"], LANDING_ORDER, [*values, "landed_at", "line_no"])
+    last_first = Window.partitionBy("id").orderBy(*[F.desc(c) for c in LANDING_ORDER])
+    before = F.lead(F.struct("file_name", *values)).over(last_first)
+    ranked = by_file.withColumns({"_before": before, "_rank": F.row_number().over(last_first)}).where("_rank = 1")
+    gone = F.col("_before").isNull()
+    same = F.lit(True)
+    for column in values:
+        same &= F.col(column).eqNullSafe(F.col("_before")[column])
+    return ranked.where(gone | ~same).select(
+        "file_name",
+        "id",
+        F.when(gone, "delete").otherwise("restore").alias("action"),
+        *[F.col("_before")[c].alias(c) for c in values],
+        F.col("_before")["file_name"].alias("restored_from"),
+    )
+
+
+def anonymous_groups(hires: DataFrame, day: Column, least: int = 5) -> DataFrame:
+    """Numbers of hires in groups of at least ``least``, each as detailed as its size allows.
+
+    Groups are tried by department, job and month (level 1), department, job and year (2), department
+    and year (3), department (4) and all hires (5), each time among the hires still left. ``day`` is
+    the hire date. Fewer than ``least`` hires remain unpublished. Only counts of the finest groups
+    are compared, never single hires.
+    """
+    cells = hires.groupBy("department_id", "job_id", F.trunc(day, "month").alias("month")).agg(F.count("*").alias("n"))
+    cells = cells.withColumns({"year": F.trunc("month", "year"), "level": F.lit(None).cast("int")})
+    levels = [("department_id", "job_id", "month"), ("department_id", "job_id", "year"), ("department_id", "year"), ("department_id",)]
+    for level, keys in enumerate(levels, 1):
+        left = F.sum(F.when(F.col("level").isNull(), F.col("n"))).over(Window.partitionBy(*keys))
+        cells = cells.withColumn("_left", left)
+        cells = cells.withColumn("level", F.when(F.col("level").isNull() & (F.col("_left") >= least), level).otherwise(F.col("level")))
+    level = F.coalesce("level", F.lit(5))
+    groups = cells.groupBy(
+        level.alias("level"),
+        F.when(level <= 4, F.col("department_id")).alias("department_id"),
+        F.when(level <= 2, F.col("job_id")).alias("job_id"),
+        F.when(level == 1, F.col("month")).when(level <= 3, F.col("year")).alias("period"),
+    )
+    return groups.agg(F.sum("n").alias("hires")).where(F.col("hires") >= least)

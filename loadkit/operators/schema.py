@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -180,3 +180,47 @@ def schema_drift(
     # Both catalogs describe one table, so the verdict is exactly one row.
     verdict = validate_schema(catalog).select("table_name", "names_ok", "fields_ok")
     return drift.join(F.broadcast(verdict), "table_name").drop("table_name")
+
+
+def plan_conforming(catalog: DataFrame) -> DataFrame:
+    """What conforming each source table to its target will do to every column.
+
+    One row per table on both sides and column name: ``drop``, ``fill`` with nulls, ``ambiguous``
+    (a name found twice on a side), ``cast`` or ``keep``. ``null_risk`` warns of nulls in a column
+    that must not have any. ``likely_source`` names the one dropped column that a filled column
+    equals but for case and outer spaces. Names are otherwise compared exactly.
+    """
+    source, target = F.col("side") == "source", F.col("side") == "target"
+    one_type = lambda side: F.when(F.count_if(side) == 1, F.max(F.when(side, F.col("data_type"))))
+    names = catalog.groupBy("table_name", "column_name").agg(
+        F.count_if(source).alias("in_source"),
+        F.count_if(target).alias("in_target"),
+        one_type(source).alias("source_type"),
+        one_type(target).alias("target_type"),
+        F.coalesce(F.bool_or(F.when(source, F.col("nullable"))), F.lit(False)).alias("may_be_null"),
+        F.coalesce(F.bool_or(F.when(target, ~F.col("nullable"))), F.lit(False)).alias("required"),
+    )
+    table = Window.partitionBy("table_name")
+    on_both = names.withColumns(
+        {"_source": F.max("in_source").over(table), "_target": F.max("in_target").over(table)}
+    ).where("_source > 0 and _target > 0")
+    action = (
+        F.when(F.col("in_target") == 0, "drop")
+        .when(F.col("in_source") == 0, "fill")
+        .when((F.col("in_source") > 1) | (F.col("in_target") > 1), "ambiguous")
+        .when(F.col("source_type") != F.col("target_type"), "cast")
+        .otherwise("keep")
+    )
+    alike = Window.partitionBy("table_name", F.trim(F.lower("column_name")))
+    dropped = F.when(F.col("action") == "drop", F.col("column_name"))
+    only = F.when(F.count(dropped).over(alike) == 1, F.max(dropped).over(alike))
+    loses = (F.col("action") == "fill") | (F.col("action").isin("cast", "keep") & F.col("may_be_null"))
+    return on_both.withColumn("action", action).select(
+        "table_name",
+        "column_name",
+        "action",
+        "source_type",
+        "target_type",
+        (F.col("required") & loses).alias("null_risk"),
+        F.when(F.col("action") == "fill", only).alias("likely_source"),
+    )

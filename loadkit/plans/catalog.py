@@ -30,6 +30,11 @@ def validate_schema(spark: SparkSession, tables: str) -> DataFrame:
     return S.validate_schema(catalog(spark, tables))
 
 
+def plan_catalog_conforming(spark: SparkSession, tables: str) -> DataFrame:
+    """Per cataloged table and column: what conforming the source to the target will do to it."""
+    return S.plan_conforming(catalog(spark, tables))
+
+
 def build_column_catalog(spark: SparkSession, tables: str) -> DataFrame:
     """One catalog row per top-level column of the landing and business tables.
 
@@ -83,3 +88,28 @@ WITH names AS (
 )
 SELECT table_name, names_ok, fields_ok, names_ok AND fields_ok AS in_sync FROM verdicts
 """
+
+PLAN_CATALOG_CONFORMING_SQL = """
+WITH names AS (
+  SELECT table_name, column_name,
+         count(*) FILTER (WHERE side = 'source') AS s, count(*) FILTER (WHERE side = 'target') AS t,
+         max(data_type) FILTER (WHERE side = 'source') AS st, max(data_type) FILTER (WHERE side = 'target') AS tt,
+         count(*) FILTER (WHERE side = 'source' AND nullable) > 0 AS may_be_null,
+         count(*) FILTER (WHERE side = 'target' AND NOT nullable) > 0 AS required
+  FROM column_catalog
+  WHERE table_name IN (SELECT table_name FROM column_catalog GROUP BY ALL HAVING count(DISTINCT side) = 2)
+  GROUP BY ALL
+), planned AS (
+  SELECT *, CASE WHEN t = 0 THEN 'drop' WHEN s = 0 THEN 'fill' WHEN s > 1 OR t > 1 THEN 'ambiguous'
+                 WHEN st <> tt THEN 'cast' ELSE 'keep' END AS action
+  FROM names
+)
+SELECT table_name, column_name, action,
+       CASE WHEN s = 1 THEN st END AS source_type, CASE WHEN t = 1 THEN tt END AS target_type,
+       required AND (action = 'fill' OR (action IN ('cast', 'keep') AND may_be_null)) AS null_risk,
+       CASE WHEN action = 'fill' THEN (
+         SELECT CASE WHEN count(*) = 1 THEN max(d.column_name) END FROM planned d
+         WHERE d.table_name = p.table_name AND d.action = 'drop'
+           AND trim(lower(d.column_name)) = trim(lower(p.column_name))) END AS likely_source
+FROM planned p
+"""

@@ -278,6 +278,18 @@ def profile_landed_columns(spark: SparkSession, tables: str) -> DataFrame:
     return L.profile_columns(landed_lines(spark, tables), read_table(spark, tables, "load_manifest"))
 
 
+def plan_file_rollback(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
+    """A table from which any one landed hire file can be taken back out of the current hires."""
+    return write_table(L.rollback_plan(landed_lines(spark, tables)), table or new_folder(spark, "rollback-plan"))
+
+
+def publish_anonymous_hires(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
+    """A table of hire figures without ids or names, in which no group has fewer than five hires."""
+    hires = L.upsert_hires(landed_lines(spark, tables))
+    groups = L.anonymous_groups(hires, utc_date(F.col("datetime")))
+    return write_table(groups, table or new_folder(spark, "anonymous-hires"))
+
+
 # DuckDB statement stating which landed files repeat an earlier file; the tests
 # compare the job with it.
 DUPLICATE_LANDED_FILES_SQL = """

@@ -185,3 +185,47 @@ def test_nightly_load_in_steps_with_a_stop(spark, odd, scratch, monkeypatch):
 def test_manifest_columns_match(data_root):
     manifest = pq.read_table(f"{data_root}/sf0.01/load_manifest.parquet").to_pylist()
     assert {r["table_name"]: len(r["columns"]) for r in manifest} == {t: len(c) for t, c in MANIFEST if t != "none"}
+
+
+def current(lines):
+    """id -> (values, file) of the last accepted record."""
+    ordered = sorted(R.accepted(lines), key=lambda r: (r[2], r[0], r[1]))
+    return {ident: (tuple(values), file_name) for file_name, _, _, ident, *values in ordered}
+
+
+def test_rollback_takes_any_one_file_back(landing):
+    df, lines = landing
+    plan = defaultdict(list)
+    for row in L.rollback_plan(df).collect():
+        plan[row.file_name].append(row)
+    hires = current(lines)
+    files = sorted({line[0] for line in lines if line[1] == L.HIRES})
+    for file_name in files[:: max(1, len(files) // 25)]:
+        left = {ident: values for ident, (values, _) in hires.items()}
+        for row in plan[file_name]:
+            if row.action == "delete":
+                del left[row.id]
+            else:
+                left[row.id] = (row.name, row.datetime, row.department_id, row.job_id)
+        without = current([line for line in lines if line[0] != file_name])
+        assert {i: tuple(map(str, v)) for i, v in left.items()} == {i: tuple(map(str, v)) for i, (v, _) in without.items()}
+
+
+def test_anonymous_groups(landing):
+    df, lines = landing
+    left = [(v[2], v[3], v[1] and v[1].date().replace(day=1)) for v, _ in current(lines).values()]
+    year = lambda day: day and day.replace(month=1)
+    levels = [
+        lambda d, j, m: (d, j, m), lambda d, j, m: (d, j, year(m)), lambda d, j, m: (d, None, year(m)),
+        lambda d, j, m: (d, None, None), lambda d, j, m: (None, None, None),
+    ]
+    want = set()
+    for level, key in enumerate(levels, 1):
+        groups = defaultdict(list)
+        for hire in left:
+            groups[key(*hire)].append(hire)
+        want |= {(level, *k, len(g)) for k, g in groups.items() if len(g) >= 5}
+        left = [hire for g in groups.values() if len(g) < 5 for hire in g]
+    hires = L.upsert_hires(df)
+    assert {tuple(r.asDict()[c] for c in ("level", "department_id", "job_id", "period", "hires"))
+            for r in L.anonymous_groups(hires, F.to_date("datetime")).collect()} == want

@@ -36,6 +36,7 @@ CASES = {
     "column_name_drift": (catalog.column_name_drift, catalog.COLUMN_NAME_DRIFT_SQL),
     "column_field_drift": (catalog.column_field_drift, catalog.COLUMN_FIELD_DRIFT_SQL),
     "validate_schema": (catalog.validate_schema, catalog.VALIDATE_SCHEMA_SQL),
+    "plan_catalog_conforming": (catalog.plan_catalog_conforming, catalog.PLAN_CATALOG_CONFORMING_SQL),
     "duplicate_landed_files": (landings.duplicate_landed_files, landings.DUPLICATE_LANDED_FILES_SQL),
 }
 
