@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field, starting at the record's start or just after a comma: a quoted run
-# without inner quotes that ends before a comma or the end, else any text up to the
-# next comma.
-FIELD_PATTERN = r'(?<=^|,)("[^"]*"(?=,|\z)|[^,]*)'
+# One field, starting at the record's start or just after a separator: a quoted run
+# without inner quotes that ends before a separator or the end, else any text up to the
+# next separator.
+FIELD_PATTERN = r'(?<=^|[{0}])("[^"]*"(?=[{0}]|\z)|[^{0}]*)'
 
 # Texts accepted as integers (an optional sign and ASCII digits) and as UTC
 # instants of the form YYYY-MM-DDTHH:MM:SSZ.
@@ -31,9 +31,9 @@ def record_text(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
-def csv_fields(record: Column) -> Column:
+def csv_fields(record: Column, separator: str = ",") -> Column:
     """Raw field texts of a record, quotes still on; ``a,,b`` gives three fields."""
-    return F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(record, F.lit(FIELD_PATTERN.format(separator)), 1)
 
 
 def _is_quoted(raw: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
 MICROS_PER_SECOND = 1_000_000
+MICROS_PER_DAY = 86_400_000_000
 
 # Text form of a whole-second time: year-month-day, 24-hour clock, zero padded.
 SECOND_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -33,6 +34,20 @@ def floor_to_second(c: Column, data_type: DataType) -> Column:
     raise TypeError(f"not a timestamp type: {data_type.simpleString()}")
 
 
+def _floored_div(value: Column, unit: int) -> Column:
+    return F.call_function("div", value - F.pmod(value, F.lit(unit)), F.lit(unit))
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from one instant to another, rounded down; negative if ``end`` is earlier."""
+    return _floored_div(F.unix_micros(end) - F.unix_micros(start), MICROS_PER_SECOND)
+
+
+def utc_date(c: Column) -> Column:
+    """The UTC calendar date of an instant, computed from epoch microseconds."""
+    return F.date_from_unix_date(_floored_div(F.unix_micros(c), MICROS_PER_DAY).cast("int"))
+
+
 def utc_text(c: Column, fmt: str = SECOND_TEXT_FORMAT) -> Column:
     """Render a ``TIMESTAMP`` instant as UTC wall-clock text, whatever the session zone.
 

@@ -60,6 +60,17 @@ def _empty_to_null(c: Column) -> Column:
     return F.when(c != "", c)
 
 
+def hire_fields(values: Column) -> list[Column]:
+    """The five typed hire columns from a record's field values."""
+    return [
+        parse_long(_field(values, 0)).alias("id"),
+        _empty_to_null(_field(values, 1)).alias("name"),
+        parse_utc_instant(_field(values, 2)).alias("datetime"),
+        parse_int(_field(values, 3)).alias("department_id"),
+        parse_int(_field(values, 4)).alias("job_id"),
+    ]
+
+
 def _validate_hires(rows: DataFrame) -> DataFrame:
     """Typed hire columns, ``reason`` and ``rejected`` for rows holding a ``record`` column."""
     raw = csv_fields(F.col("record"))
@@ -72,11 +83,7 @@ def _validate_hires(rows: DataFrame) -> DataFrame:
         parsed,
         [
             *[F.col(c) for c in rows.columns],
-            parse_long(_field(f, 0)).alias("id"),
-            _empty_to_null(_field(f, 1)).alias("name"),
-            parse_utc_instant(dt_text).alias("datetime"),
-            parse_int(dept_text).alias("department_id"),
-            parse_int(job_text).alias("job_id"),
+            *hire_fields(f),
             has_unclosed_quote(F.col("_raw")).alias("_unclosed"),
             F.size(F.col("_raw")).alias("_n"),
             dt_text.alias("_dt"),

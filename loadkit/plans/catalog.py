@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadkit.operators import schema as S
+from loadkit.operators.references import propose_references
 from loadkit.sources.parquet import read_table
 
 # The landing and business tables whose schemas a catalog describes, in order.
 CATALOGED_TABLES = ["hired_employees", "jobs", "departments", "people", "landed_lines"]
 
+# The loaded tables between which references are looked for.
+LOADED_TABLES = [
+    "departments", "jobs", "load_manifest", "hired_employees", "landed_lines", "branch_landed_lines",
+    "customer", "supplier", "part", "orders", "lineitem", "nation", "region",
+]
+
 
 def catalog(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "column_catalog")
@@ -35,6 +42,11 @@ def plan_catalog_conforming(spark: SparkSession, tables: str) -> DataFrame:
     return S.plan_conforming(catalog(spark, tables))
 
 
+def propose_foreign_keys(spark: SparkSession, tables: str) -> DataFrame:
+    """References between the loaded tables that the database doesn't declare, with what violates them."""
+    return propose_references({name: read_table(spark, tables, name) for name in LOADED_TABLES})
+
+
 def build_column_catalog(spark: SparkSession, tables: str) -> DataFrame:
     """One catalog row per top-level column of the landing and business tables.
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from loadkit.functions.timestamps import utc_date
 from loadkit.operators import cleaning as C
 from loadkit.operators.columns import column_max, dedupe_rows, nest_columns
 from loadkit.operators.joins import Reference, flag_orphans
@@ -48,8 +49,6 @@ HIRES_REPORT_TARGET = StructType(
 # The pinned load time used by the load-stamp jobs: 2024-01-15 10:30:00.123456 UTC.
 DEFAULT_LOAD_TIME = _dt.datetime(2024, 1, 15, 10, 30, 0, 123456, tzinfo=_dt.timezone.utc)
 
-MICROS_PER_DAY = 86_400_000_000
-
 
 def instant_literal(ts: _dt.datetime) -> Column:
     """A ``TIMESTAMP`` literal for an aware datetime, exact to the microsecond in any session zone."""
@@ -60,12 +59,6 @@ def instant_literal(ts: _dt.datetime) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def utc_date(c: Column) -> Column:
-    """The UTC calendar date of an instant, computed from epoch microseconds."""
-    micros, day = F.unix_micros(c), F.lit(MICROS_PER_DAY)
-    return F.date_from_unix_date(F.call_function("div", micros - F.pmod(micros, day), day).cast("int"))
-
-
 def hires(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "hired_employees")
 

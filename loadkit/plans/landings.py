@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
-from loadkit.operators import landing as L
+from loadkit.functions.timestamps import seconds_between, utc_date
+from loadkit.operators import delays, landing as L
 from loadkit.operators.joins import Reference, flag_orphans
 from loadkit.operators.partitioning import spread
-from loadkit.plans.hires import instant_literal, utc_date
+from loadkit.operators.recovery import reread_hires
+from loadkit.plans.hires import instant_literal
 from loadkit.sources.parquet import read_table, write_table
 from loadkit.sources.snapshots import next_batch_id, read_snapshot, read_snapshot_if_any, write_snapshot
 from loadkit.streaming.hires import CURRENT_HIRES_SCHEMA, SNAPSHOT_SCHEMA
@@ -217,13 +219,11 @@ def file_latency(lines: DataFrame) -> DataFrame:
     hires = lines.where(F.col("target") == L.HIRES)
     files = hires.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
     latest = L.accepted_hires(lines).groupBy("file_name").agg(F.max("datetime").alias("latest_hire"))
-    micros = F.unix_micros("landed_at") - F.unix_micros("latest_hire")
-    second = F.lit(1_000_000)
     return files.join(latest, "file_name", "left").select(
         "file_name",
         "landed_at",
         "latest_hire",
-        F.call_function("div", micros - F.pmod(micros, second), second).alias("latency_seconds"),
+        seconds_between(F.col("latest_hire"), F.col("landed_at")).alias("latency_seconds"),
     )
 
 
@@ -290,6 +290,32 @@ def publish_anonymous_hires(spark: SparkSession, tables: str, table: str | None
     return write_table(groups, table or new_folder(spark, "anonymous-hires"))
 
 
+def recover_rejected_hires(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """Hire records of the whole landing zone that load after all, read with their file's separator.
+
+    Under ``store`` lie the table ``recovered`` and the ``quarantine`` of records that stay rejected.
+    """
+    store = store or new_folder(spark, "recovered-hires")
+    reread = reread_hires(_landing_zone(spark, tables)).persist()
+    try:
+        kept = reread.where("reason is not null").select("file_name", "line_no", "line", "reason")
+        write_table(kept, f"{store}/quarantine")
+        recovered = reread.where("reason is null").select("file_name", "line_no", *L.HIRE_COLUMNS, "cause")
+        return write_table(recovered, f"{store}/recovered")
+    finally:
+        reread.unpersist()
+
+
+def landing_delay_percentiles(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
+    """Median and 95th percentile of the time hires take to land, per month and year of landing.
+
+    ``table`` keeps a small summary per night, from which any other range can be answered too.
+    """
+    table = table or new_folder(spark, "landing-delays")
+    delays.summarize_nights(_landing_zone(spark, tables), table)
+    return delays.percentiles_by_period(delays.read_nights(spark, table))
+
+
 # DuckDB statement stating which landed files repeat an earlier file; the tests
 # compare the job with it.
 DUPLICATE_LANDED_FILES_SQL = """

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
+from loadkit.functions.timestamps import MICROS_PER_DAY, utc_date
 from loadkit.operators import landing as L
-from loadkit.plans.hires import MICROS_PER_DAY, utc_date
 from loadkit.plans.landings import DIMENSIONS_SCHEMA, landed_lines
 from loadkit.sources.snapshots import last_commit, read_snapshot, read_snapshot_if_any, write_snapshot
 from loadkit.streaming.hires import SNAPSHOT_SCHEMA

@@ -19,20 +19,20 @@ def record(line: str) -> str:
     return line[:-1] if line.endswith("\r") else line
 
 
-def split_fields(rec: str) -> tuple[list[str], bool]:
+def split_fields(rec: str, separator: str = ",") -> tuple[list[str], bool]:
     """Fields of a record and whether some quote never closes."""
     fields, i, n, unclosed = [], 0, len(rec), False
     while True:
         if i < n and rec[i] == '"':
             close = rec.find('"', i + 1)
-            if close != -1 and rec[close + 1 : close + 2] in ("", ","):
+            if close != -1 and rec[close + 1 : close + 2] in ("", separator):
                 fields.append(rec[i + 1:close])
                 if close + 1 == n:
                     return fields, unclosed
                 i = close + 2
                 continue
             unclosed = True
-        k = rec.find(",", i)
+        k = rec.find(separator, i)
         if k == -1:
             fields.append(rec[i:])
             return fields, unclosed
@@ -68,7 +68,11 @@ def as_instant(text: str) -> dt.datetime | None:
 
 def check_hire(rec: str):
     """(reason or None, rejected, typed fields) for one hire record."""
-    fields, unclosed = split_fields(rec)
+    return check_hire_fields(*split_fields(rec))
+
+
+def check_hire_fields(fields: list[str], unclosed: bool):
+    """(reason or None, rejected, typed fields) for the fields of one hire record."""
     if unclosed:
         return "unclosed_quote", True, None
     if len(fields) != 5:

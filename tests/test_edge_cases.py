@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadkit.operators import cleaning, landing
 from loadkit.plans import catalog, landings
-from loadkit.plans.hires import utc_date, validate_hires_against_target
+from loadkit.plans.hires import validate_hires_against_target
 from loadkit.sources import csv
 from loadkit.streaming import hires as stream
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loadkit.plans import catalog, hires, landings, people, words
+from loadkit.plans import books, catalog, hires, landings, people, words
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -37,6 +37,7 @@ CASES = {
     "column_field_drift": (catalog.column_field_drift, catalog.COLUMN_FIELD_DRIFT_SQL),
     "validate_schema": (catalog.validate_schema, catalog.VALIDATE_SCHEMA_SQL),
     "plan_catalog_conforming": (catalog.plan_catalog_conforming, catalog.PLAN_CATALOG_CONFORMING_SQL),
+    "search_books": (books.search_books, books.SEARCH_BOOKS_SQL),
     "duplicate_landed_files": (landings.duplicate_landed_files, landings.DUPLICATE_LANDED_FILES_SQL),
 }
 
