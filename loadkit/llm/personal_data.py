@@ -42,13 +42,25 @@ NUMBER_FORMS = tuple(
         r"[0-9]{3}[\x20.-][0-9]{3}[\x20.-][0-9]{4}",
         r"[0-9]{3}[\x20.-][0-9]{2}[\x20.-][0-9]{4}",
         r"[0-9]{4}[\x20.-][0-9]{3}[\x20.-][0-9]{4}",
+        r"0[0-9]{4}\x20[0-9]{6}",
+        # bank accounts and passports
+        r"[A-Z]{2}[0-9]{2}\x20?[A-Z0-9]{4}(?:\x20?[0-9]{4}){2,6}(?:\x20?[0-9]{1,3})?",
+        r"[A-Z]{1,2}[0-9]{6,9}",
     )
 )
 SPELT_EMAIL = (
     r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{1,64}+\x20?[\[(]at[\])]\x20?[a-z0-9-]{1,64}+(?:(?:\x20?[\[(]dot[\])]\x20?|\.)[a-z0-9-]{1,64}+)++"
 )
-#: Words before a number that say whose it is.
-CUES = r"(?i)(?:phone|tel|call|fax|mobile|cell|contact|ssn|social security|passport|card|account|iban|born|dob)\W{0,3}(?:\w+\W{1,3})?$"
+#: Words shortly before a number that say what it is.
+CUES = [
+    rf"(?i)\b(?:{words})\W{{0,3}}(?:\w+\W{{1,3}}){{0,2}}$"
+    for words in (
+        "phone|tel|call|fax|mobile|cell|contact|ring|text",
+        "ssn|social security|passport",
+        "card|account|iban",
+        "born|birth|dob",
+    )
+]
 CONTEXT = 24
 FEATURES = {
     "digits": r"[^0-9]",
@@ -97,19 +109,43 @@ def strict_spans(text: Column) -> dict[str, Column]:
 def _made_up(rng: random.Random) -> tuple[str, str, int]:
     """A made-up context and number, and whether the number is personal."""
     digits = lambda n: "".join(rng.choices("0123456789", k=n))
-    day, month, year = rng.randint(1, 28), rng.randint(1, 12), rng.randint(1950, 2030)
-    cue = rng.choice(["call ", "phone: ", "tel. ", "my SSN is ", "fax ", "contact me ", "card no ", "account "])
-    plain = rng.choice(["in ", "the ", "version ", "pages ", "", "about ", "on ", "order "])
-    personal = [
+    letters = lambda n: "".join(rng.choices("ABCDEFGHKLMNPRSTVXYZ", k=n))
+    day, month, year = rng.randint(1, 28), rng.randint(1, 12), rng.randint(1930, 2030)
+    dates = [f"{year}-{month:02}-{day:02}", f"{day:02}/{month:02}/{year}", f"{day}.{month}.{year}"]
+    phones = [
         f"({digits(3)}) {digits(3)}-{digits(4)}",
         f"{digits(3)}-{digits(3)}-{digits(4)}",
-        f"{digits(3)}-{digits(2)}-{digits(4)}",
-        f"0{digits(3)} {digits(3)} {digits(4)}",
+        f"{digits(3)}.{digits(3)}.{digits(4)}",
         f"{digits(3)} {digits(3)} {digits(4)}",
+        f"0{digits(3)} {digits(3)} {digits(4)}",
+        f"0{digits(4)} {digits(6)}",
+        f"0{digits(2)} {digits(4)} {digits(4)}",
     ]
+    security = f"{digits(3)}-{digits(2)}-{digits(4)}"
+    passport = f"{letters(rng.randint(1, 2))}{digits(rng.randint(6, 9))}"
+    bank = f"{letters(2)}{digits(2)} {rng.choice([digits(4), letters(4)])} {digits(4)} {digits(4)} {digits(4)} {digits(2)}"
+    account = rng.choice([bank, bank.replace(" ", "")])
+    plain = rng.choice(["in ", "the ", "version ", "pages ", "", "about ", "on ", "order "])
+    phone_cue = rng.choice(["call ", "phone: ", "tel. ", "fax ", "contact me ", "ring me on ", "text Ann on "])
+    identity_cue = rng.choice(["my SSN is ", "social security number ", "passport ", "passport no. "])
+    account_cue = rng.choice(["card no ", "account ", "IBAN ", "pay to account "])
+    birth_cue = rng.choice(["born ", "born on ", "date of birth: ", "DOB "])
+    if rng.random() < 0.5:
+        context, number = rng.choice(
+            [
+                (rng.choice([phone_cue, phone_cue, plain]), rng.choice(phones)),
+                (rng.choice([phone_cue, phone_cue, plain]), rng.choice(phones)),
+                (rng.choice([identity_cue, identity_cue, plain]), security),
+                (identity_cue, passport),
+                (rng.choice([account_cue, account_cue, plain]), account),
+                (birth_cue, rng.choice(dates)),
+            ]
+        )
+        return context, number, 1
+    personal = rng.choice([*phones, security])
     harmless = [
-        f"{year}-{month:02}-{day:02}",
-        f"{day:02}/{month:02}/{year}",
+        *dates,
+        passport,
         f"{day:02}.{month:02}.{year} {rng.randint(0, 23):02}:{rng.randint(0, 59):02}",
         f"{year}-{year + 3}",
         f"{digits(2)}.{digits(3)}.{digits(3)}",
@@ -118,21 +154,23 @@ def _made_up(rng: random.Random) -> tuple[str, str, int]:
         digits(rng.randint(7, 12)),
         f"{digits(3)} {digits(3)} {digits(3)}",
         # more than the number itself
-        f"{rng.choice(personal)} {rng.choice(personal)}",
-        f"{rng.choice(personal)} {year}-{month:02}-{day:02}",
+        f"{personal} {rng.choice(phones)}",
+        f"{personal} {dates[0]}",
     ]
-    if rng.random() < 0.5:
-        return rng.choice([cue, cue, plain]), rng.choice(personal), 1
-    return rng.choice([plain, plain, plain, cue]), rng.choice(harmless), 0
+    return rng.choice([plain, plain, plain, phone_cue]), rng.choice(harmless), 0
 
 
 @lru_cache(maxsize=1)
-def train(examples: int = 4000, seed: int = 12) -> tuple[list[boosting.Split], float]:
+def train(examples: int = 8000, seed: int = 12) -> tuple[list[boosting.Split], float]:
     """Trees fitted on half of the made-up examples, and the threshold calibrated on the others."""
     rng = random.Random(seed)
     made = [_made_up(rng) for _ in range(examples)]
     rows = np.array(
-        [[len(re.sub(p, "", n)) for p in FEATURES.values()] + [bool(re.search(CUES, c))] for c, n, _ in made], float
+        [
+            [len(re.sub(p, "", number)) for p in FEATURES.values()] + [bool(re.search(cue, context)) for cue in CUES]
+            for context, number, _ in made
+        ],
+        float,
     )
     labels = np.array([label for *_, label in made], float)
     half = examples // 2
@@ -145,10 +183,19 @@ def likely_spans(text: Column) -> Column:
     """Candidates that the trees take for personal data; of overlapping ones, the likeliest."""
     trees, threshold = train()
 
-    def judged(span: Column) -> Column:
+    # features are computed before the trees look at them, as each tree looks at several
+    def described(span: Column) -> Column:
         before = F.substring(text, F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT)))
-        features = [F.length(F.regexp_replace(span["match"], p, "")) for p in FEATURES.values()]
-        odds = boosting.log_odds_column(trees, [*features, before.rlike(CUES).cast("int")])
+        return F.struct(span.alias("span"), before.alias("before"))
+
+    def measured(candidate: Column) -> Column:
+        features = [F.length(F.regexp_replace(candidate["span"]["match"], p, "")) for p in FEATURES.values()]
+        cues = [candidate["before"].rlike(cue).cast("int") for cue in CUES]
+        return F.struct(candidate["span"].alias("span"), F.array(*features, *cues).alias("features"))
+
+    def judged(candidate: Column) -> Column:
+        span, features = candidate["span"], candidate["features"]
+        odds = boosting.log_odds_column(trees, [features[i] for i in range(len(FEATURES) + len(CUES))])
         return F.struct((-odds).alias("rank"), (span["start"] - span["end"]).alias("size"), span.alias("span"))
 
     def choose(chosen: Column, candidate: Column) -> Column:
@@ -157,7 +204,8 @@ def likely_spans(text: Column) -> Column:
         return F.when(taken, chosen).otherwise(F.concat(chosen, F.array(span)))
 
     proposed = [find_spans(text, p) for p in (WIDE_NUMBER, NARROW_NUMBER, *NUMBER_FORMS)]
-    likely = F.filter(F.transform(F.array_distinct(F.concat(*proposed)), judged), lambda c: c["rank"] < -threshold)
+    candidates = F.transform(F.transform(F.array_distinct(F.concat(*proposed)), described), measured)
+    likely = F.filter(F.transform(candidates, judged), lambda c: c["rank"] < -threshold)
     numbers = F.aggregate(F.sort_array(likely), F.expr(f"cast(array() as {SPANS})"), choose)
     return F.concat(find_spans(text, SPELT_EMAIL, r"(?i)[\[(]at[\])]"), F.sort_array(numbers))
 

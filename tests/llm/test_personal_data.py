@@ -89,3 +89,38 @@ def test_very_long_texts(make_docs):
     rows = {r.doc_id: r for r in personal_data.find_personal_data(make_docs(texts)).collect()}
     assert [len(rows[i].email) for i in texts] == [0, 1, 0, 0]
     assert rows[2].email[0].end == len(texts[2]) and not any(r.card for r in rows.values())
+
+
+def test_trees_find_what_strict_formats_miss(make_docs):
+    # made-up people and things, in sentences that the trees were not fitted on
+    rng = random.Random(5)
+    personal = {
+        "(###) ###-####": ["You can reach me at {} after six.", "Call {} for details.", "My new number is {}, please note."],
+        "###.###.####": ["Tel. {}", "You can reach me at {}.", "Fax {} or visit us."],
+        "###-##-####": ["SSN {}", "His number {} was on the form."],
+        "0#### ######": ["ring me on {} please", "Tel: {}", "mobile {}"],
+        "DE## #### #### #### #### ##": ["IBAN {}", "Send it to {} by Monday."],
+        "C########": ["passport {}", "Passport no. {}"],
+        "1#/11/198#": ["born {}", "Date of birth: {}"],
+        "ann## [at] mail.example [dot] org": ["write to {} today"],
+    }
+    harmless = {
+        "201#-11-1#": ["It was signed on {}.", "The meeting of {} is off."],
+        "1#/11/201#": ["due on {} at noon"],
+        "1## ### ###": ["a town of {} people"],
+        "1########": ["order {} has shipped", "build {} failed"],
+        "AB######": ["part {} is sold out"],
+        "19##-20##": ["her work from {} is lost"],
+        "12:4#:1#": ["at {} the race began"],
+    }
+    texts, expected = {}, {}
+    for forms, wanted in ((personal, True), (harmless, False)):
+        for form, sentences in forms.items():
+            for _ in range(40):
+                number = re.sub("#", lambda _: rng.choice("0123456789"), form)
+                expected[len(texts)] = [number] if wanted else []
+                texts[len(texts)] = "Dear all, thanks for coming. " + rng.choice(sentences).format(number) + " Yours, Jo"
+    found = {r.doc_id: [s.match for s in r.likely] for r in personal_data.find_personal_data(make_docs(texts)).collect()}
+    people = [i for i, numbers in expected.items() if numbers]
+    assert sum(found[i] == expected[i] for i in people) >= 0.9 * len(people)
+    assert sum(bool(found[i]) for i in expected if not expected[i]) <= 0.02 * (len(texts) - len(people))
