@@ -48,6 +48,17 @@ def read_snapshot_if_any(
     return None if found is None else spark.read.schema(schema).parquet(f"{table}/{found[1]}")
 
 
+def read_appended(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The rows of every merge, for a table whose merges each commit new rows only.
+
+    Of a merge committed twice, as after a restart, the folder that sorts last counts.
+    """
+    folders = dict(sorted(_commits(spark, table))).values()
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{table}/{folder}" for folder in folders])
+
+
 def write_snapshot(spark: SparkSession, table: str, merge: int, merged: DataFrame) -> str:
     """Write and commit the snapshot of ``merge``; returns its folder."""
     folder = f"snapshot-{uuid.uuid4().hex}"

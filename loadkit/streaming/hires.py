@@ -69,7 +69,8 @@ def read_landed_stream(
     return reader.parquet(source)
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's rows to its own partition, replacing what an earlier try wrote there."""
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
@@ -79,7 +80,8 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _run(query_writer, available_now: bool) -> StreamingQuery:
+def run_stream(query_writer, available_now: bool) -> StreamingQuery:
+    """Start a stream; with ``available_now`` let it take every file present and stop."""
     if available_now:
         query_writer = query_writer.trigger(availableNow=True)
     query = query_writer.start()
@@ -115,8 +117,8 @@ def ingest_hires(
         try:
             accepted = parsed.where(~F.col("rejected")).select("file_name", "line_no", *L.HIRE_COLUMNS)
             rejected = parsed.where(F.col("rejected")).select("file_name", "line_no", "line", "reason")
-            _write_batch_partition(accepted, table, batch_id)
-            _write_batch_partition(rejected, quarantine_table, batch_id)
+            write_batch_partition(accepted, table, batch_id)
+            write_batch_partition(rejected, quarantine_table, batch_id)
             if log_table is not None:
                 counts = parsed.agg(
                     F.count_distinct("file_name").alias("files"),
@@ -124,12 +126,12 @@ def ingest_hires(
                     F.count_if(~F.col("rejected")).alias("loaded"),
                     F.count_if(F.col("rejected")).alias("rejected"),
                 )
-                _write_batch_partition(counts, log_table, batch_id)
+                write_batch_partition(counts, log_table, batch_id)
         finally:
             parsed.unpersist()
 
     writer = lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 ACCEPTED_SCHEMA = StructType(
@@ -195,7 +197,7 @@ def merge_hires(
                 merged = L.merge_latest(base, incoming, ["id"], L.LANDING_ORDER, SNAPSHOT_VALUES)
                 made.append(write_snapshot(spark, table, batch_id, merged))
             else:
-                _write_batch_partition(incoming, f"{table}/{CHANGES}", batch_id)
+                write_batch_partition(incoming, f"{table}/{CHANGES}", batch_id)
                 if (batch_id + 1) % compact_every == 0:
                     made.extend(compact_hires(spark, table, through=batch_id))
             while len(made) > keep_snapshots:
@@ -204,7 +206,7 @@ def merge_hires(
             incoming.unpersist()
 
     writer = lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def _changes_after(spark: SparkSession, table: str, after: int | None, through: int | None = None) -> DataFrame | None:
