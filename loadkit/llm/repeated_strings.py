@@ -118,30 +118,68 @@ def _select_runs(
             yield pa.RecordBatch.from_pydict(columns)
 
 
-def suffix_array(data: bytes, depth: int = LENGTH) -> list[int]:
+def _words_at(codes: np.ndarray, depth: int) -> np.ndarray:
+    """The eight bytes from every place on as one number, with ``depth`` zero bytes after the end."""
+    padded = np.concatenate([codes, np.zeros(depth + 16, np.uint8)]).astype(np.uint64)
+    words = padded[: len(codes) + depth + 8].copy()
+    for step in range(1, 8):
+        words <<= np.uint64(8)
+        words |= padded[step : step + len(words)]
+    return words
+
+
+def _sorted_suffixes(words: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
+    """``places`` in the order of the first ``depth`` bytes from there on, eight more at a time.
+
+    Only suffixes that are still equal are compared further. At the end a shorter suffix comes first.
+    """
+    order, group, tied = places[::-1].copy(), np.zeros(len(places), np.int64), np.arange(len(places))
+    for offset in range(0, depth, 8):
+        groups = group[tied]
+        keys = words[order[tied] + offset]
+        apart = np.flatnonzero((groups[1:] == groups[:-1]) & (keys[1:] != keys[:-1]))
+        if len(apart):  # groups that still are equal throughout need no sorting
+            mixed = np.zeros(len(places), bool)
+            mixed[groups[apart]] = True
+            mixed = np.flatnonzero(mixed[groups])
+            rank = mixed[np.lexsort((keys[mixed], groups[mixed]))]
+            order[tied[mixed]], keys[mixed] = order[tied[rank]], keys[rank]
+        fresh = np.ones(len(tied) + 1, bool)
+        fresh[1:-1] = (groups[1:] != groups[:-1]) | (keys[1:] != keys[:-1])
+        group[tied] = tied[np.flatnonzero(fresh[:-1])][np.cumsum(fresh[:-1]) - 1]
+        tied = tied[~(fresh[:-1] & fresh[1:])]
+        if not len(tied):
+            break
+    return order
+
+
+def suffix_array(data: bytes, depth: int = LENGTH) -> np.ndarray:
     """The suffixes of ``data`` in the order of their first ``depth`` bytes, by two-stage sorting."""
     size, codes = len(data), np.frombuffer(data, np.uint8)
+    if not size:
+        return np.zeros(0, np.int64)
     # A suffix is smaller than its successor if the next byte that differs from its first is larger.
     changes = np.flatnonzero(codes[1:] != codes[:-1])
     rises = np.append(codes[1:][changes] > codes[:-1][changes], False)
-    smaller = rises[np.searchsorted(changes, np.arange(size))].tolist()
-    direct = sorted(np.flatnonzero(smaller).tolist(), key=lambda i: data[i : i + depth])
+    smaller = rises[np.searchsorted(changes, np.arange(size))]
+    direct = _sorted_suffixes(_words_at(codes, depth), np.flatnonzero(smaller), depth)
     counts = np.bincount(codes, minlength=256)
-    heads = (np.cumsum(counts) - counts).tolist()
-    tails = np.cumsum(counts).tolist()
-    order = [-1] * size
-    for i in reversed(direct):
-        tails[data[i]] -= 1
-        order[tails[data[i]]] = i
-    if size:  # the last suffix has no successor and is the least of its bucket
-        order[heads[data[-1]]] = size - 1
-        heads[data[-1]] += 1
-    for place in range(size):
-        i = order[place] - 1
-        if i >= 0 and not smaller[i]:
-            order[heads[data[i]]] = i
-            heads[data[i]] += 1
-    return order
+    tails = np.cumsum(counts)
+    # The sorted suffixes fill the ends of the buckets of their first bytes.
+    firsts = codes[direct]
+    sorted_tails = np.cumsum(np.bincount(firsts, minlength=256))
+    filled = np.full(size, -1, np.int64)
+    filled[(tails - sorted_tails)[firsts] + np.arange(len(direct))] = direct
+    order, heads, larger = filled.tolist(), (tails - counts).tolist(), (~smaller).tolist()
+    # The last suffix has no successor and is the least of its bucket.
+    order[heads[data[-1]]] = size - 1
+    heads[data[-1]] += 1
+    for i in order:  # the list fills up ahead of the scan
+        if i > 0 and larger[i - 1]:
+            first = data[i - 1]
+            order[heads[first]] = i - 1
+            heads[first] += 1
+    return np.array(order)
 
 
 def _search_block(block: pa.Table) -> pa.Table:
@@ -152,11 +190,15 @@ def _search_block(block: pa.Table) -> pa.Table:
     whole = np.zeros(len(data), bool)
     for base, n in zip(bases, sizes, strict=False):
         whole[base : base + n] = True
-    order = [i for i in suffix_array(data) if whole[i]]
+    order = suffix_array(data)
+    order = order[whole[order]]
+    words = _words_at(np.frombuffer(data, np.uint8), 0)
+    left, right = order[:-1], order[1:]
+    for offset in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+        equal = words[left + offset] == words[right + offset]
+        left, right = left[equal], right[equal]
     repeated = np.zeros(len(data) + 1, bool)
-    for a, b in zip(order[:-1], order[1:], strict=True):
-        if data[a : a + LENGTH] == data[b : b + LENGTH]:
-            repeated[a] = repeated[b] = True
+    repeated[left] = repeated[right] = True
     before = np.concatenate([[False], repeated[:-1]])
     cut = np.zeros(len(repeated), bool)
     cut[bases] = True

@@ -94,7 +94,7 @@ def test_suffix_array():
     rng = random.Random(1)
     for size in (0, 1, 2, 50, 500):
         data = bytes(rng.choices(b"abc", k=size))
-        assert repeated_strings.suffix_array(data, 1000) == sorted(range(size), key=lambda i: data[i:])
+        assert repeated_strings.suffix_array(data, 1000).tolist() == sorted(range(size), key=lambda i: data[i:])
 
 
 def test_empty_table(make_docs):
