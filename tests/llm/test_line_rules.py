@@ -80,5 +80,35 @@ def test_common_lines_are_taken_off(make_docs):
     assert found == {i: f"{t}\n" for i, t in own.items()} | {i: texts[i] for i in (100, 101, 102)}
 
 
+def test_common_lines_match_python(make_docs):
+    rng = random.Random(12)
+    lines = ["Menu", " menu ", "page 1 of 9", "PAGE 2 of 7", "all rights reserved", "", "\t", "a b", "é è ê", "\xa0"]
+    lines += [f"line number {chr(97 + i)}" for i in range(12)]
+    hosts = {host: ["\n".join(rng.choices(lines, k=rng.randint(0, 5))) for _ in range(60)] for host in ("x", "y")}
+    want = {}
+    for host, texts in hosts.items():
+        plain = {
+            text: [re.sub("[1-9]", "0", line.lower().strip(" \t\n\x0b\f\r")) for line in text.split("\n")]
+            for text in texts
+        }
+        # every text with a line that isn't empty counts for its host
+        size = sum(any(found) for found in plain.values())
+        often = Counter(line for found in plain.values() for line in set(found) if line)
+        for text, found in plain.items():
+            words = [len(re.split(r"[\x20\x09-\x0D]+", line)) for line in found]
+            places = [
+                i for i, line in enumerate(found) if often[line] > 7 and (words[i] >= 3 or often[line] > 0.2 * size)
+            ]
+            if places:
+                want[host, text] = (sum(words[i] for i in places), places)
+    pairs = [(host, text) for host, texts in hosts.items() for text in texts]
+    docs = make_docs({}).sparkSession.createDataFrame(pairs, "source string, text string")
+    common = line_rules.common_line_words(docs, share=0.2, texts=7)
+    hashed = docs.distinct().selectExpr("source as host", "text", "xxhash64(text) as content")
+    rows = common.join(hashed, ["host", "content"]).collect()
+    assert {(r.host, r.text): (r.common_words, sorted(r.places)) for r in rows} == want
+    assert len(want) > 40
+
+
 def test_empty_table(make_docs):
     assert line_rules.apply_line_rules(make_docs({})).collect() == []
