@@ -377,7 +377,8 @@ def repeated_files(lines: DataFrame) -> DataFrame:
     Files are ordered by landed_at (the latest of their lines), then file_name; content is
     the sequence of line values in line_no order, whatever the numbers are. Each file is
     summarised by its line count and two independent sums of 64-bit hashes of place and
-    line, so no file is gathered into one row; files are equal when all three agree.
+    line, so no file is gathered into one row. Where all three agree with those of an earlier
+    file, the lines of both are compared; a file that differs after all is not reported.
     """
     placed = number_in_order(lines.select("file_name", "line_no", "line", "landed_at"))
     summaries = placed.groupBy("file_name").agg(
@@ -389,7 +390,11 @@ def repeated_files(lines: DataFrame) -> DataFrame:
     content = ["_lines", "_h1", "_h2"]
     firsts = summaries.groupBy(*content).agg(F.min(F.struct("landed_at", "file_name")).alias("_first"))
     files = summaries.join(firsts, content).select("file_name", F.col("_first.file_name").alias("same_as"))
-    return files.where("file_name <> same_as")
+    files = files.where("file_name <> same_as")
+    original = placed.select(F.col("file_name").alias("same_as"), "place", F.col("line").alias("_original"))
+    compared = placed.select("file_name", "place", "line").join(files, "file_name").join(original, ["same_as", "place"])
+    differing = compared.where(~F.col("line").eqNullSafe(F.col("_original"))).select("file_name").distinct()
+    return files.join(differing, "file_name", "left_anti")
 
 
 def rollback_plan(lines: DataFrame) -> DataFrame:

@@ -171,3 +171,16 @@ def test_current_dimension_orphans(spark, sf001, source):
     assert got == bag(want)
     if source == "made_up":
         assert want
+
+
+def test_repeated_files_are_compared_line_by_line(spark, monkeypatch):
+    """Made-up files whose hashes all agree: only the one with equal lines repeats the first."""
+    monkeypatch.setattr(L.F, "xxhash64", lambda *columns: F.lit(1).cast("long"))
+    files = {"a.csv": ["1,x", "2,y"], "b.csv": ["1,x", "2,z"], "c.csv": ["1,x", "2,y"], "d.csv": ["1,x"]}
+    rows = [
+        (name, L.HIRES, i, line, dt.datetime(2024, 1, 1 + day))
+        for day, (name, lines) in enumerate(files.items())
+        for i, line in enumerate(lines, 1)
+    ]
+    lines = spark.createDataFrame(rows, SCHEMA)
+    assert [tuple(r) for r in L.repeated_files(lines).collect()] == [("c.csv", "a.csv")]
