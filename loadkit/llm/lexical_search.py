@@ -24,8 +24,8 @@ from loadkit.llm.arrays import lower_ascii, span_hashes, text_chunks, words
 from loadkit.llm.tables import materialize, read_table
 
 #: Term occurrences and documents in one quadtree; a longer document has a quadtree of its own.
-BLOCK_TERMS = 1_500_000
-BLOCK_DOCUMENTS = 8192
+BLOCK_TERMS = 500_000
+BLOCK_DOCUMENTS = 4096
 #: Document ranges opened at a time.
 OPENED = 512
 #: Terms of the queries that are answered in one pass over the index.
