@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadkit.llm.arrays import lower_ascii, span_hashes, text_chunks, words
-from loadkit.llm.tables import materialize, read_table
+from loadkit.llm.tables import materialize, materialize_large_rows, read_table
+from loadkit.workspace import new_folder
 
 #: Term occurrences and documents in one quadtree; a longer document has a quadtree of its own.
 BLOCK_TERMS = 500_000
@@ -196,7 +197,10 @@ def _blocks(batches: Iterator[pa.RecordBatch], texts: int, total: int) -> Iterat
 
 @dataclass
 class SearchIndex:
-    """``blocks`` is a table of quadtrees over ``texts`` documents that have terms."""
+    """``blocks`` is a table of quadtrees over ``texts`` documents that have terms.
+
+    A quadtree takes megabytes, so a task holds one at a time, however many its part of the table has.
+    """
 
     blocks: DataFrame
     texts: int
@@ -214,7 +218,7 @@ def build_index(docs: DataFrame) -> SearchIndex:
     sizes = rows.select("text").mapInArrow(_lengths, "texts long, terms long")
     texts, total = (value or 0 for value in sizes.agg(F.sum("texts"), F.sum("terms")).first())
     blocks = rows.mapInArrow(lambda batches: _blocks(batches, texts, total), INDEX_SCHEMA)
-    return SearchIndex(materialize(blocks, "search-index"), texts)
+    return SearchIndex(materialize_large_rows(blocks, "search-index"), texts)
 
 
 def _row_numbers(terms: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -301,6 +305,9 @@ def search(index: SearchIndex, queries: DataFrame, most: int = 50) -> DataFrame:
         found = index.blocks.mapInArrow(
             lambda b, p=places, w=wanted, v=weights: _search(b, p, w, v, most), "query long, doc_id long, score long"
         )
+        path = new_folder(spark, "search-candidates")
+        found.write.parquet(path)
+        found = spark.read.schema(found.schema).parquet(path)
         order = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
         ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
         names = spark.createDataFrame(list(enumerate(ids)), f"query long, item_id {kind}")

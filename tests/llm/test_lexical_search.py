@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from loadkit.llm import lexical_search as search
@@ -82,3 +83,15 @@ def test_quadtree_keeps_every_cell():
         grid.best_columns(np.array([row]), np.array([1]), best, np.arange(1024))
         own = cells[:, 0] == row
         assert dict(zip(best.ids.tolist(), best.scores.tolist())) == dict(zip(cells[own, 1].tolist(), impacts[own].tolist()))
+
+
+def test_a_task_holds_one_quadtree_at_a_time(spark, make_docs):
+    text = "w1 w2 " * (search.BLOCK_TERMS // 3)
+    index = search.build_index(make_docs([(i, text) for i in range(6)]).coalesce(1))
+
+    def rows(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], names=["rows"])
+
+    assert [n for n, in index.blocks.coalesce(1).mapInArrow(rows, "rows long").collect()] == [1] * 6
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000") == "10000"
