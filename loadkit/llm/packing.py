@@ -15,12 +15,17 @@ import zlib
 from bisect import bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 from struct import pack
+from unicodedata import is_normalized
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from loadkit.llm.tables import materialize, read_table
 
@@ -29,6 +34,12 @@ END_OF_DOCUMENT = 1
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a task remembers; frequent ones are among the first so many.
 REMEMBERED_WORDS = 250_000
+#: Characters of the texts whose words are looked up together.
+CHARACTERS = 1 << 21
+#: What the vocabulary puts at the end of a word's last token.
+END_OF_WORD = "</w>"
+#: Words of letters that go through the tokenizer as one text.
+LEARNED_TOGETHER = 500
 #: Places written into one row of the plan before it is spread over the cluster.
 _PLAN_ROW = 100_000
 
@@ -44,27 +55,63 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._known: dict[str, bytes] = {}
+        # For words that need no normalising, as they are lower-case letters already.
+        self._letters = Tokenizer(self._tokenizer.model)
+        self._letters.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        ids = self._tokenizer.get_vocab(with_added_tokens=False)
+        self._ends_word = np.zeros(1 + max(ids.values()), bool)
+        self._ends_word[[i for token, i in ids.items() if token.endswith(END_OF_WORD)]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
-        split = [_fold(text).replace("\n", " ").split(" ") for text in texts]
+        split = pc.split_pattern(pa.array([_fold(text).replace("\n", " ") for text in texts], pa.large_string()), " ")
+        coded = split.values.dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         # A full stop or comma after a letter is a token of its own, so "word," needs only "word".
-        new = {w for w in set().union(*split) if w not in self._known}
+        new = {w for w in words if w not in self._known}
         closed = {w for w in new if w[-1:] in {".", ","} and w[-2:-1].lower().isalpha()}
         self._learn({w[:-1] for w in closed} | (new - closed) | {".", ","})
         self._known.update((w, self._known[w[:-1]] + self._known[w[-1]]) for w in closed)
-        found = [b"".join(map(self._known.__getitem__, words)) for words in split]
+        found = [self._known[w] for w in words]
         while len(self._known) > REMEMBERED_WORDS:
             self._known.popitem()  # the last word learned
-        return found
+
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        first, place = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
+        bounds = np.concatenate([[0], np.cumsum(sizes[place])])
+        taken = np.repeat(first[place] - bounds[:-1], sizes[place]) + np.arange(bounds[-1])
+        ids = np.frombuffer(b"".join(found), "<u4")[taken]
+        bounds = bounds[split.offsets.to_numpy()].tolist()
+        return [ids[start:end].tobytes() for start, end in pairwise(bounds)]
 
     def _learn(self, words: set[str]) -> None:
+        letters = [word for word in words if word.isalpha() and word not in self._known]
+        for low in range(0, len(letters), LEARNED_TOGETHER):
+            part = letters[low : low + LEARNED_TOGETHER]
+            found = self._encode_letters(part)
+            if found:
+                self._known.update(zip(part, found, strict=True))
         ordered = [word for word in words if word not in self._known]
         found = self._tokenizer.encode_batch_fast(ordered, add_special_tokens=False)
         for word, encoding in zip(ordered, found, strict=True):
             ids = encoding.ids
             self._known[word] = pack(f"<{len(ids)}I", *ids)
 
+    def _encode_letters(self, words: list[str]) -> list[bytes] | None:
+        """The ids of words of letters, read as one text and cut where words end.
+
+        None if the words aren't in the form that the tokenizer would give them.
+        """
+        text = " ".join(words)
+        if text != text.lower() or not is_normalized("NFC", text):
+            return None
+        ids = np.array(self._letters.encode(text, add_special_tokens=False).ids, "<u4")
+        ends = (4 * (1 + np.flatnonzero(self._ends_word[ids]))).tolist()
+        if len(ends) != len(words):
+            return None
+        joined = ids.tobytes()
+        return [joined[start:end] for start, end in pairwise([0, *ends])]
+
 
 def _fold(text: str) -> str:
     """Lower case, as the tokenizer makes it, where that can't change what a text says.
@@ -79,17 +126,19 @@ def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: str, capacity: int) -
     tokenizer = WordTokenizer(vocabulary)
     end = pack("<I", END_OF_DOCUMENT)
     for batch in batches:
-        for low in range(0, batch.num_rows, 200):
-            part = batch.slice(low, 200)
+        texts = [text or "" for text in batch.column("text").to_pylist()]
+        parts = np.cumsum([len(text) for text in texts]) // CHARACTERS
+        bounds = [0, *(1 + np.flatnonzero(np.diff(parts))).tolist(), len(texts)] if texts else []
+        for low, high in pairwise(bounds):
             rows: list[tuple[int, int, int, int, int]] = []
-            for row, ids in enumerate(tokenizer.encode([t or "" for t in part.column("text").to_pylist()])):
+            for row, ids in enumerate(tokenizer.encode(texts[low:high]), low):
                 ids += end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[start : start + 4 * capacity]
                     rows.append((row, piece, start // 4, len(own) // 4, zlib.crc32(own)))
             columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(columns[0]), columns[1].cast(pa.int32()), *columns[2:]],
+                [batch.column("doc_id").take(columns[0]), columns[1].cast(pa.int32()), *columns[2:]],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"],
             )
 

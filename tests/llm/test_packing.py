@@ -79,3 +79,26 @@ def test_plan_uses_every_piece_and_wastes_little(seed):
 def test_two_pieces_replace_the_shortest():
     (pieces, _), *_ = packing.plan_sequences({60: 1, 35: 1, 21: 1, 19: 1}, 100)
     assert sorted(pieces) == [19, 21, 60]
+
+
+def test_new_words_are_read_together():
+    """Ids are those of the whole texts, but words of letters go through the tokenizer as one text."""
+    vocabulary = packing.read_vocabulary()
+    tokenizer, whole = packing.WordTokenizer(vocabulary), Tokenizer.from_str(vocabulary)
+    # Made-up words; some change when they are normalised.
+    texts = [" ".join(f"{a}{b}{end}" for a in "abcdexyzéö" for b in ("lin", "dor", "ßt")) for end in ("", "%%%", "'", ".,")]
+    texts += ["", "क़लम यह İx יִ éa ıjs", "it's 'tis x' rock'n'roll' a<|b a<| <|>", "ΣΑΣ' ΟΔΟΣ"]
+    single = []
+
+    class Counted:
+        def encode_batch_fast(self, words, **options):
+            single.extend(words)
+            return whole.encode_batch_fast(words, **options)
+
+    tokenizer._tokenizer = Counted()
+    for _ in range(2):
+        found = tokenizer.encode(texts[:5])
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [whole.encode(t).ids for t in texts[:5]]
+    assert not any(word.isalpha() for word in single)
+    for text in texts:
+        assert np.frombuffer(tokenizer.encode([text])[0], "<u4").tolist() == whole.encode(text).ids
