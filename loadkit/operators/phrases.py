@@ -11,6 +11,8 @@ from loadkit.sources.parquet import write_table
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
 #: Lines whose words are counted together before places are given out.
 LINES_PER_BLOCK = 10_000
+#: Places of a book that are searched together; no fewer than the words of a phrase.
+PLACES_PER_BLOCK = 1 << 16
 
 
 def word_places(lines: DataFrame) -> DataFrame:
@@ -35,13 +37,13 @@ def word_places(lines: DataFrame) -> DataFrame:
 
 
 def write_index(lines: DataFrame, path: str) -> DataFrame:
-    """Write the places of all words, sorted by word, and return them.
+    """Write the places of all words and return them.
 
-    A search for few words reads only the parts of the files that hold them. Frequent words
-    spread over several files.
+    Each file covers some parts of the books and is sorted by word, so a search for few words reads
+    only the pages that hold them. The places stay in the tasks that counted them: bringing each
+    word's places together would shuffle the whole index and is of no use to a phrase search.
     """
-    places = word_places(lines).repartitionByRange("word", "book_id", "place")
-    return write_table(places.sortWithinPartitions("word", "book_id", "place"), path)
+    return write_table(word_places(lines).sortWithinPartitions("word", "book_id", "place"), path)
 
 
 def opening_phrases(index: DataFrame, length: int) -> DataFrame:
@@ -54,23 +56,28 @@ def opening_phrases(index: DataFrame, length: int) -> DataFrame:
 def search_phrases(index: DataFrame, phrases: DataFrame, length: int, k: int = 10) -> DataFrame:
     """For each phrase of ``length`` words, the ``k`` books in which it occurs most often.
 
-    A word's place offers it to the phrases that would have it there: as first word of a phrase
-    starting at that place, as second word of one starting a place earlier, and so on. Where all
-    words are offered, they are looked up among the phrases. So the work grows with the places of
-    the words searched for, not with the number of phrases that share a word.
+    The places of all words searched for are put in order, so that each place sees the words that
+    follow it. A book is searched in blocks of places, and the first places of a block also end the
+    phrases of the block before. So the work grows with the places of the words searched for, not
+    with the number of phrases that share a word.
     """
-    wanted = phrases.select(F.posexplode("words").alias("nth", "word")).distinct()
-    offered = index.join(wanted, "word").select("book_id", (F.col("place") - F.col("nth")).alias("start"), "nth", "word", "line_no")
-    nth_word = [F.max(F.when(F.col("nth") == i, F.col("word"))).alias(f"w{i}") for i in range(length)]
-    starts = offered.groupBy("book_id", "start").agg(
-        *nth_word, F.max(F.when(F.col("nth") == 0, F.col("line_no"))).alias("line_no")
+    places = index.join(phrases.select(F.explode("words").alias("word")).distinct(), "word", "left_semi")
+    own = F.floor(F.col("place") / PLACES_PER_BLOCK)
+    ends_earlier = F.col("place") % PLACES_PER_BLOCK < length - 1
+    blocks = F.when(ends_earlier, F.array(own, own - 1)).otherwise(F.array(own))
+    in_order = Window.partitionBy("book_id", "block").orderBy("place")
+    following = places.select("*", F.explode(blocks).alias("block")).select(
+        "book_id",
+        "line_no",
+        F.array("word", *[F.lead("word", i).over(in_order) for i in range(1, length)]).alias("words"),
+        (own == F.col("block")).alias("starts_here"),
+        (F.lead("place", length - 1).over(in_order) - F.col("place")).alias("to_last"),
     )
-    whole = starts.dropna(subset=[f"w{i}" for i in range(length)])
-    occurrences = whole.select("book_id", "line_no", F.array(*[f"w{i}" for i in range(length)]).alias("words"))
     counts = (
-        occurrences.groupBy("words", "book_id")
-        .agg(F.count("*").alias("occurrences"), F.min("line_no").alias("first_line"))
+        following.where(F.col("starts_here") & (F.col("to_last") == length - 1))
         .join(phrases, "words", "left_semi")
+        .groupBy("words", "book_id")
+        .agg(F.count("*").alias("occurrences"), F.min("line_no").alias("first_line"))
     )
     best = Window.partitionBy("words").orderBy(F.desc("occurrences"), "book_id")
     return counts.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(

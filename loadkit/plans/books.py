@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadkit.operators import phrases
 from loadkit.operators.partitioning import spread
-from loadkit.sources.parquet import read_table
+from loadkit.sources.parquet import read_table, write_table
 from loadkit.workspace import new_folder
 
 #: Words of each book's opening that are searched for in all books.
@@ -16,7 +16,9 @@ OPENING = 3
 def search_books(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
     """Index all books, then find the ten books that best match the opening words of each book."""
     index = phrases.write_index(spread(read_table(spark, tables, "book_lines")), path or new_folder(spark, "book-index"))
-    return phrases.search_phrases(index, phrases.opening_phrases(index, OPENING), OPENING)
+    # Written, so that Spark knows that they are few and sends them to the index.
+    openings = write_table(phrases.opening_phrases(index, OPENING), new_folder(spark, "opening-phrases"))
+    return phrases.search_phrases(index, openings, OPENING)
 
 
 # DuckDB statement of the same searches, by scanning the books instead of using an index.

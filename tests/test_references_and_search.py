@@ -54,6 +54,17 @@ def test_references(source, spark, data_root):
     assert spark_bag(propose_references(tables)) == expected
 
 
+def test_phrases_across_blocks_of_places(spark, scratch, monkeypatch):
+    book = [(1, n, "the cat sat") for n in range(1, 8)] + [(2, 1, "cat sat the cat sat")]
+    index = phrases.write_index(spark.createDataFrame(book, "book_id bigint, line_no int, line string"), f"{scratch}/blocks")
+    for places in (2, 4, 100):
+        monkeypatch.setattr(phrases, "PLACES_PER_BLOCK", places)
+        found = phrases.search_phrases(index, phrases.opening_phrases(index, 3), 3)
+        assert spark_bag(found) == bag([
+            ("the cat sat", 1, 1, 7, 1), ("the cat sat", 2, 2, 1, 1), ("cat sat the", 1, 1, 6, 1), ("cat sat the", 2, 2, 1, 1),
+        ])
+
+
 def test_phrases_across_lines(spark, scratch, monkeypatch):
     monkeypatch.setattr(phrases, "LINES_PER_BLOCK", 2)
     books = [
