@@ -64,10 +64,6 @@ def number_landed_lines(
     )
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    # One row per split: adaptive execution measures it at run time and broadcasts
-    # it when small (the usual case), else joins by shuffle.
-    numbered = rows.join(splits.drop("_n"), ["_path", "_block"])
-    line_no = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("int")
     path = F.col("_path")
     if file_name is not None:
         name = file_name(path)
@@ -76,13 +72,20 @@ def number_landed_lines(
         name = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
     else:
         name = path
-    landed = landed_at(path) if landed_at is not None else F.col("_landed")
+    # The path is read once per split, not with every line.
+    splits = splits.withColumn("file_name", name)
+    if landed_at is not None:
+        splits = splits.withColumn("landed_at", landed_at(path))
+    # One row per split: adaptive execution measures it at run time and broadcasts
+    # it when small (the usual case), else joins by shuffle.
+    numbered = rows.join(splits.drop("_n"), ["_path", "_block"])
+    line_no = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("int")
     return numbered.select(
-        name.alias("file_name"),
+        "file_name",
         F.lit(target).alias("target"),
         line_no.alias("line_no"),
         "line",
-        landed.alias("landed_at"),
+        F.col("landed_at" if landed_at is not None else "_landed").alias("landed_at"),
     )
 
 
