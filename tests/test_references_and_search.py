@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from loadkit.operators import phrases
-from loadkit.operators.references import KINDS, propose_references
+from loadkit.operators.references import KINDS, column_values, propose_references
 from loadkit.plans.catalog import LOADED_TABLES
 from loadkit.sources.parquet import read_table
 from tests.test_landing import bag, spark_bag
@@ -54,6 +54,13 @@ def test_references(source, spark, data_root):
     assert spark_bag(propose_references(tables)) == expected
 
 
+def test_numbers_are_compared_as_numbers(spark):
+    tables = {"wide": spark.createDataFrame([(7,), (7,)], "id bigint"), "narrow": spark.createDataFrame([(7, "7")], "id int, code string")}
+    values = column_values(tables)
+    assert dict(values.dtypes)["number"] == "bigint"
+    assert spark_bag(values) == bag([(0, 7, None, 2), (1, 7, None, 1), (2, None, "7", 1)])
+
+
 def test_phrases_across_blocks_of_places(spark, scratch, monkeypatch):
     book = [(1, n, "the cat sat") for n in range(1, 8)] + [(2, 1, "cat sat the cat sat")]
     index = phrases.write_index(spark.createDataFrame(book, "book_id bigint, line_no int, line string"), f"{scratch}/blocks")
