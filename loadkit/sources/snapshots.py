@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loadkit.workspace import list_names, touch
+from loadkit.workspace import list_names, stored_bytes, touch
 
 
 def _commits(spark: SparkSession, table: str) -> list[tuple[int, str]]:
@@ -48,6 +48,12 @@ def read_snapshot_if_any(
     return None if found is None else spark.read.schema(schema).parquet(f"{table}/{found[1]}")
 
 
+def snapshot_bytes(spark: SparkSession, table: str, before: int | None = None) -> int:
+    """Stored size of the snapshot that ``read_snapshot`` would read."""
+    found = _newest(spark, table, before)
+    return 0 if found is None else stored_bytes(spark, f"{table}/{found[1]}")
+
+
 def read_appended(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """The rows of every merge, for a table whose merges each commit new rows only.
 

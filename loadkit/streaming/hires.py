@@ -24,8 +24,8 @@ from pyspark.sql.types import (
 )
 
 from loadkit.operators import landing as L
-from loadkit.sources.snapshots import last_commit, read_snapshot_if_any, write_snapshot
-from loadkit.workspace import path_exists, remove_own_folder
+from loadkit.sources.snapshots import last_commit, read_snapshot_if_any, snapshot_bytes, write_snapshot
+from loadkit.workspace import list_names, path_exists, remove_own_folder, stored_bytes
 
 LANDED_LINES_SCHEMA = StructType(
     [
@@ -176,9 +176,10 @@ def merge_hires(
 
     By default every batch writes a new snapshot (merge on write). With
     ``compact_every=k`` a batch only appends its records to ``<table>/changes``
-    (cost grows with the batch, not the table) and every ``k``-th batch folds the
-    changes into a new snapshot; ``read_current_hires`` merges the snapshot with
-    the changes not yet folded in (merge on read).
+    (cost grows with the batch, not the table). Every ``k``-th batch folds the changes
+    into a new snapshot if they have become as large as the snapshot, so all folds
+    together write no more than a few times what arrived. ``read_current_hires`` merges
+    the snapshot with the changes not yet folded in (merge on read).
 
     Readers may hold a snapshot while newer ones are written. Of the snapshots that this run
     makes, the newest ``keep_snapshots`` stay and older ones are removed.
@@ -198,7 +199,7 @@ def merge_hires(
                 made.append(write_snapshot(spark, table, batch_id, merged))
             else:
                 write_batch_partition(incoming, f"{table}/{CHANGES}", batch_id)
-                if (batch_id + 1) % compact_every == 0:
+                if (batch_id + 1) % compact_every == 0 and _fold_pays(spark, table, through=batch_id):
                     made.extend(compact_hires(spark, table, through=batch_id))
             while len(made) > keep_snapshots:
                 remove_own_folder(spark, made.pop(0))
@@ -221,6 +222,15 @@ def _changes_after(spark: SparkSession, table: str, after: int | None, through:
     return changes.select(*SNAPSHOT_SCHEMA.fieldNames())
 
 
+def _fold_pays(spark: SparkSession, table: str, through: int) -> bool:
+    """Whether the changes not yet folded in are as large as the snapshot that a fold rewrites."""
+    folded = last_commit(spark, table, before=through)
+    batches = [int(name.partition("=")[2]) for name in list_names(spark, f"{table}/{CHANGES}") if name.startswith(BATCH)]
+    waiting = [batch for batch in batches if batch <= through and (folded is None or batch > folded)]
+    changed = sum(stored_bytes(spark, f"{table}/{CHANGES}/{BATCH}={batch}") for batch in waiting)
+    return changed >= snapshot_bytes(spark, table, before=through)
+
+
 def compact_hires(spark: SparkSession, table: str, through: int) -> list[str]:
     """Fold the changes of batches up to ``through`` into a new snapshot; returns its folder, if any.
 

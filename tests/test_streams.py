@@ -75,6 +75,23 @@ def test_merge_restarts_and_replays(spark, odd, scratch, compact_every):
         assert spark_rows(SH.read_current_hires(spark, table)) == want
 
 
+def test_folds_write_in_proportion_to_the_changes(spark, scratch):
+    source, table, checkpoint = (f"{scratch}/{x}" for x in ("src", "t", "ck"))
+    rows = spark.range(12 * 200).select(
+        F.format_string("f%02d.csv", F.floor(F.col("id") / 200)).alias("file_name"),
+        F.lit(L.HIRES).alias("target"),
+        (F.col("id") % 200 + 1).cast("int").alias("line_no"),
+        F.concat("id", F.lit(",Made Up,2024-01-01T00:00:00Z,1,1")).alias("line"),
+        F.timestamp_seconds(F.floor(F.col("id") / 200)).alias("landed_at"),
+    )
+    for wave in range(12):
+        _stage(rows, [f"f{wave:02}.csv"], source, wave)
+    SH.merge_hires(SH.read_landed_stream(spark, f"{source}/*", 1), table, checkpoint, compact_every=1)
+    assert len(glob.glob(f"{checkpoint}/commits/[0-9]*")) == 12
+    assert 2 <= len(glob.glob(f"{table}/_commits/[0-9]*")) <= 6
+    assert spark_rows(SH.read_current_hires(spark, table)) == spark_rows(L.upsert_hires(rows))
+
+
 def test_running_word_counts(spark, odd, scratch):
     books = spark.read.parquet(f"{odd}/book_lines.parquet")
     ids = sorted(r.book_id for r in books.select("book_id").distinct().collect())
