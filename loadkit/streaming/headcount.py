@@ -53,7 +53,26 @@ def _joined(pieces: DataFrame, within: list[str], order: list[str]) -> DataFrame
     )
 
 
-def _counts(steps: DataFrame, sign: int, firsts: bool) -> DataFrame:
+def _changed_steps(files: DataFrame) -> DataFrame:
+    """Steps between files that the ``new`` ones among them add (``sign`` 1) or replace (-1).
+
+    One pass over each id's files finds the file before each, with and without the new ones.
+    """
+    in_order = Window.partitionBy("id").orderBy("landed_at", "file_name")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    steps = files.select(
+        "new",
+        "first",
+        F.lag(F.struct("last")).over(in_order).alias("before"),
+        F.last(F.when(~F.col("new"), F.struct("last")), ignorenulls=True).over(so_far).alias("replaced"),
+    )
+    added = F.struct("before", F.lit(1).alias("sign"))
+    replaced = F.struct(F.col("replaced").alias("before"), F.lit(-1).alias("sign"))
+    differs = ~F.col("before").eqNullSafe(F.col("replaced"))
+    return steps.select("first", F.inline(F.when(F.col("new"), F.array(added)).when(differs, F.array(added, replaced))))
+
+
+def _counts(steps: DataFrame, firsts: bool, sign: int | Column = 1) -> DataFrame:
     """Each step's share in the counts of the department that it enters and of the one it leaves."""
     begins = F.col("before").isNull()
     moves = ~begins & ~F.col("before.last").eqNullSafe(F.col("first"))
@@ -94,7 +113,7 @@ def keep_headcount(
     """
     spark = lines.sparkSession
     made: list[str] = []
-    in_file, in_landing = ["id", "landed_at", "file_name"], ["landed_at", "file_name"]
+    in_file = ["id", "landed_at", "file_name"]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         if prepare is not None:
@@ -104,19 +123,20 @@ def keep_headcount(
             L.accepted_hires(batch)
             .select(*in_file, "line_no", department.alias("first"), department.alias("last"))
             .withColumn("block", F.floor(F.col("line_no") / BLOCK_LINES))
+            .repartition(*in_file, "block")  # once, for all that is done by block
             .persist()
         )
         try:
             blocks = _joined(records, [*in_file, "block"], ["line_no"])
             write_batch_partition(_joined(blocks, in_file, ["block"]), f"{table}/{FILES}", batch_id)
             files = _read_files(spark, table)
-            new = files.where(F.col(BATCH) == batch_id).drop(BATCH)
-            earlier = files.where(F.col(BATCH) < batch_id).drop(BATCH).join(new.select("id").distinct(), "id", "left_semi")
+            new = files.where(F.col(BATCH) == batch_id)
+            earlier = files.where(F.col(BATCH) < batch_id).join(new.select("id").distinct(), "id", "left_semi")
+            touched = earlier.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True)))
             changes = [
-                _counts(_steps(records, [*in_file, "block"], ["line_no"]), 1, firsts=False),
-                _counts(_steps(blocks, in_file, ["block"]), 1, firsts=False),
-                _counts(_steps(earlier.unionByName(new), ["id"], in_landing), 1, firsts=True),
-                _counts(_steps(earlier, ["id"], in_landing), -1, firsts=True),
+                _counts(_steps(records, [*in_file, "block"], ["line_no"]), firsts=False),
+                _counts(_steps(blocks, in_file, ["block"]), firsts=False),
+                _counts(_changed_steps(touched), firsts=True, sign=F.col("sign")),
             ]
             totals = read_snapshot(spark, table, TOTALS_SCHEMA, before=batch_id)
             for change in changes:

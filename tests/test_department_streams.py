@@ -68,6 +68,13 @@ def test_headcount_in_any_order_with_replays(spark, scratch, monkeypatch):
     assert SC.read_headcount(spark, f"{scratch}/never_written").count() == 0
 
 
+def test_a_new_file_changes_only_the_steps_next_to_it(spark):
+    schema = "id long, landed_at timestamp, file_name string, first int, last int, new boolean"
+    files = [(1, START + dt.timedelta(hours=n), f"f{n}", n, n, n == 5) for n in range(8)]
+    steps = SC._changed_steps(spark.createDataFrame(files, schema)).collect()
+    assert sorted((r.first, r.before.last, r.sign) for r in steps) == [(5, 4, 1), (6, 4, -1), (6, 5, 1)]
+
+
 def _released(lines):
     records = L.parse_dimension_records(lines.where("target = 'departments'")).orderBy(*L.LANDING_ORDER).collect()
     rows = []
